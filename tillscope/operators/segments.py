@@ -274,31 +274,40 @@ def customer_segments(rfm: DataFrame, fit: KMeansFit, lost_rule: str = "formula"
 # ---------------------------------------------------------------- silhouette
 
 
-def _block_distance_sums(batches):
-    """For each (query block, reference block) row: per query point and reference cluster,
-    the sum of Euclidean distances and the number of reference points."""
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            q = np.column_stack([row.qx, row.qy, row.qz])
-            r = np.column_stack([row.rx, row.ry, row.rz])
-            rc = np.asarray(row.rc)
-            d = np.sqrt(((q[:, None, :] - r[None, :, :]) ** 2).sum(axis=2))
-            for c in np.unique(rc):
-                mask = rc == c
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "customer_id": np.asarray(row.qid, dtype=np.int64),
-                            "own": np.asarray(row.qc, dtype=np.int32),
-                            "other": np.int32(c),
-                            "dist_sum": d[:, mask].sum(axis=1),
-                            "members": np.int64(mask.sum()),
-                        }
+def _block_distance_sums():
+    """A task function: for each (query block, reference block) row, per query
+    point and reference cluster, the sum of Euclidean distances and the
+    number of reference points.
+
+    Built inside a factory so that it is shipped to the Python workers by
+    value, without importing this package there.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                q = np.column_stack([row.qx, row.qy, row.qz])
+                r = np.column_stack([row.rx, row.ry, row.rz])
+                rc = np.asarray(row.rc)
+                d = np.sqrt(((q[:, None, :] - r[None, :, :]) ** 2).sum(axis=2))
+                for c in np.unique(rc):
+                    mask = rc == c
+                    out.append(
+                        pd.DataFrame(
+                            {
+                                "customer_id": np.asarray(row.qid, dtype=np.int64),
+                                "own": np.asarray(row.qc, dtype=np.int32),
+                                "other": np.int32(c),
+                                "dist_sum": d[:, mask].sum(axis=1),
+                                "members": np.int64(mask.sum()),
+                            }
+                        )
                     )
-                )
-        if out:
-            yield pd.concat(out, ignore_index=True)
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return run
 
 
 _SUMS_SCHEMA = "customer_id bigint, own int, other int, dist_sum double, members bigint"
@@ -333,7 +342,7 @@ def silhouette(points: DataFrame, cluster_col: str = "cluster", cols: Sequence[s
     pts = materialize(points.select("customer_id", F.col(cluster_col).cast("int").alias("cluster"), *cols))
     n = pts.count()
     blocks_n = max(1, math.ceil(n / block_rows))
-    blocks = pts.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(blocks_n)).alias("block")).agg(
+    blocks = pts.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(blocks_n)).cast("bigint").alias("block")).agg(
         F.collect_list(F.struct("customer_id", "cluster", *[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)])).alias("p")
     )
     query = blocks.select(
@@ -345,13 +354,13 @@ def silhouette(points: DataFrame, cluster_col: str = "cluster", cols: Sequence[s
         F.col("p.v2").alias("qz"),
     )
     reference = blocks.select(
-        F.explode(F.sequence(F.lit(0), F.lit(blocks_n - 1))).cast("bigint").alias("qb"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks_n - 1).cast("bigint"))).alias("qb"),
         F.col("p.cluster").alias("rc"),
         F.col("p.v0").alias("rx"),
         F.col("p.v1").alias("ry"),
         F.col("p.v2").alias("rz"),
     )
-    sums = query.join(reference, "qb").mapInPandas(_block_distance_sums, _SUMS_SCHEMA)
+    sums = query.join(reference, "qb").mapInPandas(_block_distance_sums(), _SUMS_SCHEMA)
     per_point = _silhouette_from_sums(sums, self_counted=True)
     clusters = pts.agg(F.count_distinct("cluster").alias("clusters"), F.count(F.lit(1)).alias("customers")).first()
     result = per_point.agg(F.avg("s").alias("silhouette"))
