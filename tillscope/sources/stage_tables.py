@@ -51,7 +51,13 @@ def write_stage_table(df: DataFrame, path: str, fmt: str = "parquet", partition_
     if fmt == "parquet":
         writer.parquet(incoming)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(incoming)
+        (
+            writer.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(incoming)
+        )
     else:
         raise ValueError(f"unsupported format: {fmt}")
     fs, target_path = _filesystem(spark, target)
@@ -79,5 +85,11 @@ def read_stage_table(spark: SparkSession, path: str, schema: StructType | None =
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').option("mode", "FAILFAST").csv(path)
+        return (
+            reader.option("header", True)
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("mode", "FAILFAST")
+            .csv(path)
+        )
     raise ValueError(f"unsupported format: {fmt}")
