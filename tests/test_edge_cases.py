@@ -208,3 +208,32 @@ def test_scores_ignore_partitioning(spark, parts):
     base = {r["customer_id"]: r["rfm_score"] for r in rfm.rfm_scores(df).collect()}
     other = {r["customer_id"]: r["rfm_score"] for r in rfm.rfm_scores(df.repartition(parts)).collect()}
     assert base == other
+
+
+def brute_force_silhouette(points):
+    import numpy as np
+
+    xs = np.array([p[2:] for p in points])
+    cl = np.array([p[1] for p in points])
+    d = np.sqrt(((xs[:, None, :] - xs[None, :, :]) ** 2).sum(axis=2))
+    s = []
+    for i in range(len(points)):
+        own = (cl == cl[i]) & (np.arange(len(points)) != i)
+        if own.sum() == 0:
+            s.append(0.0)
+            continue
+        a = d[i, own].mean()
+        b = min(d[i, cl == c].mean() for c in set(cl) if c != cl[i])
+        s.append(0.0 if max(a, b) == 0 else (b - a) / max(a, b))
+    return float(np.mean(s))
+
+
+def test_silhouette_blocks_match_brute_force(spark):
+    points = [(i, (i * 7) % 3, float((i * 13) % 11), float((i * 5) % 7), float(i % 4)) for i in range(1, 41)]
+    df = spark.createDataFrame(points, "customer_id bigint, cluster int, recency_z double, frequency_z double, monetary_z double")
+    want = brute_force_silhouette(points)
+    for block_rows in (2048, 7):
+        got = segments.silhouette(df, block_rows=block_rows).first()["silhouette"]
+        assert math.isclose(got, want, rel_tol=1e-9)
+    est = segments.silhouette_estimate(df, per_cluster=1000).first()["silhouette_est"]
+    assert math.isclose(est, want, rel_tol=1e-9)

@@ -316,7 +316,10 @@ _SUMS_SCHEMA = "customer_id bigint, own int, other int, dist_sum double, members
 def _silhouette_from_sums(sums: DataFrame, self_counted: bool) -> DataFrame:
     """Per point silhouette from per-(point, cluster) distance sums and member counts."""
     own = F.col("own") == F.col("other")
-    per_point = sums.groupBy("customer_id", "own").agg(
+    totals = sums.groupBy("customer_id", "own", "other").agg(
+        F.sum("dist_sum").alias("dist_sum"), F.sum("members").alias("members")
+    )
+    per_point = totals.groupBy("customer_id", "own").agg(
         F.sum(F.when(own, F.col("dist_sum"))).alias("own_sum"),
         F.sum(F.when(own, F.col("members"))).alias("own_members"),
         F.min(F.when(~own, F.col("dist_sum") / F.col("members"))).alias("b"),
