@@ -30,11 +30,12 @@ BROADCAST_LIMIT = 200_000
 
 
 def passes_first_rules() -> Column:
-    """True for lines that pass rules 1-3 (null comparisons fail)."""
-    return F.coalesce(
-        F.col("customer_id").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0),
-        F.lit(False),
-    )
+    """Filter for lines that pass rules 1-3.
+
+    A plain conjunction, so that a filter drops rows where it is null (unknown
+    quantity or price) and Catalyst can push its simple parts to the scan.
+    """
+    return F.col("customer_id").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
 
 
 def drop_anonymous(lines: DataFrame) -> DataFrame:

@@ -82,3 +82,29 @@ def values_at_positions(
         for row in indexed.filter(F.col("_pos").isin(wanted)).select("_pos", value_col).collect()
     }
     return [found[p] for p in positions]
+
+
+def values_at_positions_by_histogram(df: DataFrame, value_col: str, positions: Sequence[int]) -> list:
+    """Values at 0-based sorted positions for a column with few distinct values.
+
+    Counts rows per distinct value and takes running totals over that small
+    table (its size is the number of distinct values, e.g. calendar days for
+    a day count), so no row-level sort is needed. Only the requested values
+    reach the driver.
+    """
+    if not positions:
+        return []
+    hist = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    through = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = hist.select(value_col, (F.sum("_n").over(through) - F.col("_n")).alias("_lo"), F.sum("_n").over(through).alias("_hi"))
+    wanted = sorted(set(positions))
+    hit = F.lit(False)
+    for p in wanted:
+        hit = hit | ((F.col("_lo") <= p) & (F.lit(p) < F.col("_hi")))
+    rows = ranged.filter(hit).select(value_col, "_lo", "_hi").collect()
+    found = {}
+    for p in wanted:
+        for r in rows:
+            if r["_lo"] <= p < r["_hi"]:
+                found[p] = r[value_col]
+    return [found[p] for p in positions]

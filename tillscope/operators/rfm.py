@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.money import exact
 from tillscope.functions.timestamps import whole_days
-from tillscope.operators.ranking import quantile_positions, values_at_positions, with_row_index
+from tillscope.operators.ranking import (
+    quantile_positions,
+    values_at_positions,
+    values_at_positions_by_histogram,
+    with_row_index,
+)
 from tillscope.schema import RFM_COLUMNS, SCORED_RFM_COLUMNS
 from tillscope.session import materialize
 
@@ -103,11 +108,14 @@ def rfm_scores(metrics: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     below (recent buyers score high); equal values score equally and repeated
     edges leave bins empty. ``f_score`` bins the rank by (frequency,
     customer_id): rank i of n scores ``max(1, ceil(bins (i-1) / (n-1)))``.
+
+    Recency is a whole number of days, so its edges come from a per-day
+    histogram; spend and frequency ranks use the distributed row numbering.
     """
     metrics = materialize(metrics.select(*RFM_COLUMNS))
     n = metrics.count()
     positions = quantile_positions(n, bins)
-    recency_edges = values_at_positions(metrics, "recency", "customer_id", positions)
+    recency_edges = values_at_positions_by_histogram(metrics, "recency", positions)
     monetary_edges = values_at_positions(metrics, "monetary", "customer_id", positions)
     ranked = with_row_index(metrics, ["frequency", "customer_id"], "_f_index")
     if n > 1:
