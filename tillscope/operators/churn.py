@@ -37,6 +37,8 @@ TREES = 200
 MAX_DEPTH = 30
 FEATURES_PER_SPLIT = "2"
 MAX_BINS = 256
+# Memory per executor for node statistics: more nodes split per pass over the data.
+NODE_STATS_MB = 1024
 SWEEP_DAYS = (30, 60, 90, 120, 150, 180)
 
 
@@ -179,7 +181,9 @@ def train_churn_model(
     """Fit the forest on the training split and score the test split.
 
     The customer table is materialized once and the forest trains across
-    executors on it; only the model reaches the driver.
+    executors on it; only the model reaches the driver. Node ids are cached
+    (and checkpointed every ten levels) so deep trees do not replay the
+    whole tree for every row at each level.
     """
     feats = materialize(features)
     split = materialize(stratified_split(feats, test_fraction, seed))
@@ -197,6 +201,9 @@ def train_churn_model(
         minInstancesPerNode=1,
         bootstrap=True,
         subsamplingRate=1.0,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=NODE_STATS_MB,
     )
     model = forest.fit(train)
     test_scored = score(model, labelled.filter(F.col("split") == "test"), feature_cols)
