@@ -169,7 +169,7 @@ def test_roc_auc_one_class_is_null(spark):
 
 
 def test_stratified_quotas_and_split(spark):
-    assert churn.test_quotas({0: 70, 1: 31}) == {0: 15, 1: 6}
+    assert churn.split_quotas({0: 70, 1: 31}) == {0: 15, 1: 6}
     data = [(i, 0) for i in range(70)] + [(100 + i, 1) for i in range(31)]
     feats = spark.createDataFrame(data, "customer_id bigint, churn int")
     split = churn.stratified_split(feats).collect()

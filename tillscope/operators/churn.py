@@ -102,7 +102,7 @@ def churn_threshold_sweep(rfm: DataFrame, thresholds: Sequence[int] = SWEEP_DAYS
     return counts.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def test_quotas(class_counts: dict[int, int], test_fraction: float = TEST_FRACTION) -> dict[int, int]:
+def split_quotas(class_counts: dict[int, int], test_fraction: float = TEST_FRACTION) -> dict[int, int]:
     """Test rows per class: ceil(f n) in total, shared by largest remainders."""
     n = sum(class_counts.values())
     if n == 0:
@@ -128,7 +128,7 @@ def stratified_split(
     """
     base = materialize(features.select("customer_id", label))
     counts = {r[label]: r["n"] for r in base.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = test_quotas(counts, test_fraction)
+    quotas = split_quotas(counts, test_fraction)
     offsets, running = {}, 0
     for c in sorted(counts):
         offsets[c] = running
