@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,11 +95,13 @@ def fit_kmeans(
     cols: Sequence[str] = Z_COLS,
     key: str = "customer_id",
     refine_rounds: int = 50,
+    parallel_starts: int = 4,
 ) -> KMeansFit:
     """K-means with several seeded starts; keeps the lowest within-cluster sum of squares.
 
     Each start is an MLlib fit (k-means|| initialisation) on the materialized
-    point table. The kept assignment is then finished with Lloyd steps until
+    point table; independent starts are submitted as concurrent Spark jobs
+    (``parallel_starts`` at a time), and the lowest cost wins, ties by start. The kept assignment is then finished with Lloyd steps until
     every point is nearest to the mean of its own cluster, and clusters are
     renumbered by their centres so the numbering is repeatable.
     """
@@ -106,14 +109,15 @@ def fit_kmeans(
     data = materialize(
         VectorAssembler(inputCols=cols, outputCol="features").transform(points.select(key, *cols))
     )
-    best_model, best_cost = None, math.inf
-    for i in range(starts):
+    def fit_start(i: int) -> tuple[float, int, KMeansModel]:
         model = KMeans(
             k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode="k-means||", featuresCol="features"
         ).fit(data)
-        cost = model.summary.trainingCost
-        if cost < best_cost:
-            best_model, best_cost = model, cost
+        return model.summary.trainingCost, i, model
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, starts))) as pool:
+        fits = list(pool.map(fit_start, range(starts)))
+    best_cost, _, best_model = min(fits, key=lambda f: (f[0], f[1]))
     centres = [(i, [float(v) for v in c]) for i, c in enumerate(best_model.clusterCenters())]
     coords = [F.col(c) for c in cols]
     assigned = data.select(key, *cols, _nearest(coords, centres)["cluster"].alias("cluster"))
