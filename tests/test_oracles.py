@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, data_dir, duckdb_frame
 
-from tillscope.plans import batch, batch_sql, feed, feed_sql
+from tillscope.plans import batch, batch_sql, feed, feed_sql, steps, steps_sql
 from tillscope.plans.batch_sql import with_base
 
 BATCH = [
@@ -18,6 +18,11 @@ BATCH = [
     "segment_transitions", "winback_targets", "churn_rate_by_segment",
 ]
 FEED = ["ingest_feed_batches", "feed_rejects", "feed_batch_summary"]
+STEPS = [
+    "parse_invoice_ts", "drop_anonymous", "drop_returns", "drop_unpriced", "drop_rare_countries", "line_totals",
+    "recency_score", "frequency_score", "monetary_score", "rfm_code", "churn_label", "cohort_assignment",
+    "cohort_period", "cohort_pivot", "write_stage_table", "read_stage_table",
+]
 ORDERED = {"top_countries", "rfm_preview"}
 
 
@@ -29,6 +34,13 @@ def test_batch_job_matches_sql(spark, name, scale):
     assert_same_rows(job(spark, tables), getattr(batch_sql, f"{name.upper()}_SQL"), tables, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", STEPS)
+def test_step_job_matches_sql(spark, name, scale):
+    tables = data_dir(scale)
+    assert_same_rows(getattr(steps, name)(spark, tables), getattr(steps_sql, f"{name.upper()}_SQL"), tables)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", FEED)
 def test_feed_job_matches_sql(spark, name, scale):
