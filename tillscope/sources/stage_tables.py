@@ -6,6 +6,10 @@ marker is present) is the new folder swapped into place, so a reader sees the
 old table or the new one, whole, never a half-written one. A folder without
 the marker counts as missing, which is how an interrupted run knows where to
 resume.
+
+The replaced version is not deleted: it stays beside the table as
+``<table>.replaced-<id>`` for the storage's own retention rules, since this
+code removes nothing it did not write in the same run.
 """
 
 from __future__ import annotations
@@ -69,7 +73,6 @@ def write_stage_table(df: DataFrame, path: str, fmt: str = "parquet", partition_
         if not fs.rename(incoming_path, target_path):
             fs.rename(retired_path, target_path)
             raise OSError(f"could not replace {target}")
-        fs.delete(retired_path, True)
     elif not fs.rename(incoming_path, target_path):
         raise OSError(f"could not create {target}")
     return read_stage_table(spark, target, df.schema, fmt)
