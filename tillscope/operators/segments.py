@@ -81,9 +81,27 @@ class KMeansFit:
     model: KMeansModel
 
 
-def _cluster_means(assigned: DataFrame, cols: Sequence[str], cluster_col: str) -> list[tuple[int, list[float]]]:
-    rows = assigned.groupBy(cluster_col).agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    return [(r[cluster_col], [r[c] for c in cols]) for r in rows]
+def _group_means(
+    data: DataFrame,
+    coords: Sequence[Column],
+    cols: Sequence[str],
+    centres: Sequence[tuple[int, Sequence[float]]],
+    earlier: Sequence[tuple[int, Sequence[float]]] | None = None,
+) -> tuple[list[tuple[int, list[float]]], int]:
+    """One pass: means of the points grouped by their nearest centre, and how many
+    points have a different nearest centre among ``earlier`` (0 when not given).
+
+    Only k rows of means and one count reach the driver.
+    """
+    group = _nearest(coords, centres)["cluster"]
+    moved = (group != _nearest(coords, earlier)["cluster"]) if earlier is not None else F.lit(False)
+    rows = (
+        data.select(group.alias("_g"), moved.alias("_moved"), *coords)
+        .groupBy("_g")
+        .agg(*[F.avg(c).alias(c) for c in cols], F.count_if("_moved").alias("_moved"))
+        .collect()
+    )
+    return [(r["_g"], [r[c] for c in cols]) for r in rows], sum(r["_moved"] for r in rows)
 
 
 def fit_kmeans(
@@ -101,14 +119,17 @@ def fit_kmeans(
 
     Each start is an MLlib fit (k-means|| initialisation) on the materialized
     point table; independent starts are submitted as concurrent Spark jobs
-    (``parallel_starts`` at a time), and the lowest cost wins, ties by start. The kept assignment is then finished with Lloyd steps until
-    every point is nearest to the mean of its own cluster, and clusters are
+    (``parallel_starts`` at a time), and the lowest cost wins, ties by start.
+    The kept centres are then finished with Lloyd steps, one aggregate pass
+    each and nothing written, until no point changes its nearest centre, so
+    every point is nearest to the mean of its own cluster. Clusters are
     renumbered by their centres so the numbering is repeatable.
     """
     cols = list(cols)
     data = materialize(
         VectorAssembler(inputCols=cols, outputCol="features").transform(points.select(key, *cols))
     )
+
     def fit_start(i: int) -> tuple[float, int, KMeansModel]:
         model = KMeans(
             k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode="k-means||", featuresCol="features"
@@ -117,33 +138,21 @@ def fit_kmeans(
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, starts))) as pool:
         fits = list(pool.map(fit_start, range(starts)))
-    best_cost, _, best_model = min(fits, key=lambda f: (f[0], f[1]))
-    centres = [(i, [float(v) for v in c]) for i, c in enumerate(best_model.clusterCenters())]
+    _, _, best_model = min(fits, key=lambda f: (f[0], f[1]))
     coords = [F.col(c) for c in cols]
-    assigned = data.select(key, *cols, _nearest(coords, centres)["cluster"].alias("cluster"))
-    assigned = materialize(assigned)
+    previous = [(i, [float(v) for v in c]) for i, c in enumerate(best_model.clusterCenters())]
+    current = _group_means(data, coords, cols, previous)[0]
     for _ in range(refine_rounds):
-        means = _cluster_means(assigned, cols, "cluster")
-        moved = assigned.select(key, *cols, F.col("cluster").alias("_old"), _nearest(coords, means)["cluster"].alias("cluster"))
-        moved = materialize(moved)
-        changed = moved.filter(F.col("cluster") != F.col("_old")).count()
-        assigned = moved.drop("_old")
+        following, changed = _group_means(data, coords, cols, current, previous)
         if changed == 0:
             break
-    means = sorted(_cluster_means(assigned, cols, "cluster"), key=lambda c: tuple(c[1]))
-    renumber = F.lit(None).cast("int")
-    for new_id, (old_id, _) in enumerate(means):
-        renumber = F.when(F.col("cluster") == old_id, F.lit(new_id)).otherwise(renumber)
-    assigned = assigned.withColumn("cluster", renumber.cast("int"))
+        previous, current = current, following
+    means = sorted(current, key=lambda c: tuple(c[1]))
     centres = [(new_id, c) for new_id, (_, c) in enumerate(means)]
-    sq = sum(
-        ((F.col(c) - F.col(f"_c{j}")) ** 2 for j, c in enumerate(cols)), F.lit(0.0)
-    )
-    centre_cols = [
-        F.element_at(F.array(*[F.lit(float(c[1][j])) for c in centres]), F.col("cluster") + 1).alias(f"_c{j}")
-        for j in range(len(cols))
-    ]
-    cost = assigned.select("*", *centre_cols).agg(F.sum(sq)).first()[0]
+    nearest = _nearest(coords, centres)
+    assigned = data.select(key, *cols, nearest["cluster"].alias("cluster"), nearest["distance"].alias("_d"))
+    cost = assigned.agg(F.sum(F.col("_d") * F.col("_d"))).first()[0]
+    assigned = assigned.drop("_d")
     return KMeansFit(assigned=assigned, cost=float(cost or 0.0), centres=centres, model=best_model)
 
 

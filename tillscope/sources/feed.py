@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.timestamps import parse_invoice_time
+from tillscope.session import materialize
 from tillscope.sources.stage_tables import path_exists
 
 HEADER_FIRST_FIELD = "invoice_no"
@@ -182,7 +183,9 @@ class FeedIngest:
     batch). Pending batches are processed in ascending order, ``group_size``
     at a time; each group's partitions are written with dynamic partition
     overwrite, so a group that was written but not committed before a stop
-    is rewritten identically on the next run, never duplicated.
+    is rewritten identically on the next run, never duplicated. The record
+    classification (split, checks, re-send window) runs once per run and is
+    checkpointed; each group then reads its own batches from it.
     """
 
     def __init__(self, store_dir: str, group_size: int = 16):
@@ -214,7 +217,9 @@ class FeedIngest:
         pending = sorted(
             r["batch_id"] for r in feed.select("batch_id").distinct().collect() if r["batch_id"] not in done
         )
-        records = feed_records(feed)
+        if not pending:
+            return []
+        records = materialize(feed_records(feed))
         committed_now: list[int] = []
         groups = [pending[i : i + self.group_size] for i in range(0, len(pending), self.group_size)]
         for n, group in enumerate(groups):
