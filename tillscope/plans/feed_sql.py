@@ -17,7 +17,7 @@ fields AS (
   SELECT *, CASE WHEN shaped AND len(parts) = 8
                  THEN list_transform(parts, lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) END AS f
   FROM split),
-judged AS (
+checked AS (
   SELECT *,
          CASE WHEN regexp_full_match(record, '\s*') THEN 'blank'
               WHEN first_field = 'invoice_no' THEN 'header'
@@ -33,7 +33,7 @@ judged AS (
               ELSE 'customer_id' END AS why
   FROM fields),
 valid AS (
-  SELECT *, batch_id > min(batch_id) OVER (PARTITION BY record) AS resent FROM judged WHERE kind = 'valid')
+  SELECT *, batch_id > min(batch_id) OVER (PARTITION BY record) AS resent FROM checked WHERE kind = 'valid')
 """
 
 
@@ -42,7 +42,7 @@ def with_feed(select: str) -> str:
     return f"WITH {FEED_CTES.strip()}\n{select.strip()}\n"
 
 
-FEED_REJECTS_SQL = with_feed("SELECT batch_id, line_no, record, why AS reason FROM judged WHERE kind = 'rejected'")
+FEED_REJECTS_SQL = with_feed("SELECT batch_id, line_no, record, why AS reason FROM checked WHERE kind = 'rejected'")
 
 FEED_BATCH_SUMMARY_SQL = with_feed(
     """
@@ -52,7 +52,7 @@ FEED_BATCH_SUMMARY_SQL = with_feed(
                count(*) FILTER (WHERE j.kind = 'header') AS headers, count(*) FILTER (WHERE j.kind = 'blank') AS blanks,
                count(*) FILTER (WHERE j.kind = 'valid') AS valid, count(*) FILTER (WHERE j.kind = 'rejected') AS rejected,
                count(*) FILTER (WHERE v.resent) AS resent
-        FROM judged j LEFT JOIN valid v USING (batch_id, line_no) GROUP BY j.batch_id)
+        FROM checked j LEFT JOIN valid v USING (batch_id, line_no) GROUP BY j.batch_id)
 SELECT batch_id, deliveries, first_received, records, headers, blanks, valid, rejected, resent, valid - resent AS kept
 FROM dl JOIN k USING (batch_id)
 """
