@@ -48,6 +48,7 @@ def test_streams_restart_and_match_batch(spark):
     cleaner.run(jobs.line_stream(spark, landing))
     for name, job in keyed.items():
         job.run(jobs.line_stream(spark, landing), f"{run}/{name}")
+        assert job.compact(spark, f"{run}/{name}") is not None
     land(spark, landing, files[1], 1)
     land(spark, landing, files[2], 2)
     cleaner.run(jobs.line_stream(spark, landing))

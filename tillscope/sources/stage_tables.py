@@ -35,6 +35,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    fs, p = _filesystem(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the table at ``path`` was committed by a finished job."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")

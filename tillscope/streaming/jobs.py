@@ -10,7 +10,9 @@ partition overwrite: a micro-batch replayed after a restart rewrites its own
 partition, so nothing is lost or counted twice.
 
 The served tables are small batch reads of that log: the latest row of
-each key. Cleaning has a rule that only the final state can decide — a
+each key. ``KeyedStateJob.compact`` writes that state as a snapshot, and
+later reads start from the newest snapshot and prune the log partitions it
+covers, so reads stay proportional to the state, not to the stream's age. Cleaning has a rule that only the final state can decide — a
 country is rare while it has fewer than ten lines, and a later line can
 change that — so every state keeps the country in its key and the served
 tables drop rare countries on read. Nothing is dropped for lateness: a late
@@ -35,7 +37,7 @@ from tillscope.operators.cohorts import month_spine
 from tillscope.operators.rfm import ts_literal
 from tillscope.schema import RAW_INVOICE_LINES, TRANSACTION_COLUMNS
 from tillscope.sources.invoice_lines import load_transactions
-from tillscope.sources.stage_tables import path_exists
+from tillscope.sources.stage_tables import is_complete, list_dirs, path_exists
 
 BATCH_COL = "_batch"
 
@@ -110,9 +112,47 @@ class KeyedStateJob:
         updates = candidate_lines(raw_stream).groupBy(*self.keys).agg(*self.aggs)
         _run(updates, _append_batch(f"{base}/log"), f"{base}/checkpoint", "update", self.name)
 
-    def state(self, spark: SparkSession, state_dir: str) -> DataFrame:
-        """Current value of every key."""
-        return latest_per_key(spark.read.parquet(f"{state_dir.rstrip('/')}/log"), self.key_names)
+    def _latest_snapshot(self, spark: SparkSession, state_dir: str) -> int | None:
+        """Micro-batch id covered by the newest complete snapshot, if any."""
+        base = f"{state_dir.rstrip('/')}/snapshots"
+        done = [
+            int(name.split("=", 1)[1])
+            for name in list_dirs(spark, base)
+            if name.startswith("upto=") and is_complete(spark, f"{base}/{name}")
+        ]
+        return max(done) if done else None
+
+    def state(self, spark: SparkSession, state_dir: str, through: int | None = None) -> DataFrame:
+        """Value of every key after micro-batch ``through`` (default: the latest).
+
+        Reads the newest complete snapshot and the log after it; the log is
+        partitioned by micro-batch id, so the partitions a snapshot already
+        covers are pruned from the read.
+        """
+        base = state_dir.rstrip("/")
+        log = spark.read.parquet(f"{base}/log")
+        if through is not None:
+            log = log.filter(F.col(BATCH_COL) <= through)
+        upto = self._latest_snapshot(spark, state_dir)
+        if upto is None or (through is not None and upto > through):
+            return latest_per_key(log, self.key_names)
+        snapshot = spark.read.parquet(f"{base}/snapshots/upto={upto}").withColumn(BATCH_COL, F.lit(upto).cast("bigint"))
+        return latest_per_key(snapshot.unionByName(log.filter(F.col(BATCH_COL) > upto)), self.key_names)
+
+    def compact(self, spark: SparkSession, state_dir: str) -> int | None:
+        """Write the state after the last logged micro-batch as a snapshot.
+
+        Later reads start from the snapshot; the log itself is left in place
+        for the storage's retention rules. Returns the covered batch id.
+        """
+        base = state_dir.rstrip("/")
+        upto = spark.read.parquet(f"{base}/log").agg(F.max(BATCH_COL)).first()[0]
+        if upto is None or upto == self._latest_snapshot(spark, state_dir):
+            return upto
+        self.state(spark, state_dir, through=int(upto)).write.mode("error").parquet(
+            f"{base}/snapshots/upto={int(upto)}"
+        )
+        return int(upto)
 
 
 def _common_countries(state: DataFrame, min_lines: int) -> DataFrame:
