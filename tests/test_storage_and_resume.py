@@ -82,7 +82,8 @@ def test_feed_ingest_resumes_without_duplicates(spark):
     feed = feed_frame(spark)
     store = feed_ops.FeedIngest(scratch_path(spark, "feed-resume"), group_size=1)
     assert store.run(feed, max_groups=1) == [1]
-    assert store.run(feed) == [2, 3]
+    assert store.run(feed.filter("batch_id <= 2")) == [2]
+    assert store.run(feed) == [3]
     assert store.run(feed) == []
     assert same(store.lines(spark), feed_ops.feed_lines(feed))
     assert store.rejects(spark).count() == 4

@@ -183,9 +183,12 @@ class FeedIngest:
     batch). Pending batches are processed in ascending order, ``group_size``
     at a time; each group's partitions are written with dynamic partition
     overwrite, so a group that was written but not committed before a stop
-    is rewritten identically on the next run, never duplicated. The record
-    classification (split, checks, re-send window) runs once per run and is
-    checkpointed; each group then reads its own batches from it.
+    is rewritten identically on the next run, never duplicated. Each run
+    parses only the pending files: re-sends are found among them with a
+    window on the record text and against earlier, committed files through
+    ``seen_index``. Batch ids grow with delivery time, so committed files are
+    always the lower ones. The classification is checkpointed once per run
+    and each group reads its own batches from it.
     """
 
     def __init__(self, store_dir: str, group_size: int = 16):
@@ -210,6 +213,24 @@ class FeedIngest:
             return set()
         return {r["batch_id"] for r in spark.read.parquet(self.commits_path).select("batch_id").collect()}
 
+    def seen_index(self, spark: SparkSession) -> DataFrame | None:
+        """Lowest committed batch holding each stored record text, keyed by the text's SHA-256.
+
+        The first occurrence of every valid text is kept, so the stored lines
+        of committed batches index every text seen before; a run checks its
+        pending files against this one-column index instead of re-reading
+        every file ever delivered.
+        """
+        if not path_exists(spark, self.lines_path) or not path_exists(spark, self.commits_path):
+            return None
+        committed = spark.read.parquet(self.commits_path).select("batch_id").distinct()
+        stored = spark.read.parquet(self.lines_path).select("batch_id", "record_sha")
+        return (
+            stored.join(committed, "batch_id", "left_semi")
+            .groupBy("record_sha")
+            .agg(F.min("batch_id").alias("seen_batch"))
+        )
+
     def run(self, feed: DataFrame, max_groups: int | None = None) -> list[int]:
         """Ingest every pending batch; returns the batch ids committed by this run."""
         spark = feed.sparkSession
@@ -219,16 +240,26 @@ class FeedIngest:
         )
         if not pending:
             return []
-        records = materialize(feed_records(feed))
+        pending_ids = spark.createDataFrame([(int(b),) for b in pending], "batch_id bigint")
+        records = feed_records(feed.join(pending_ids, "batch_id", "left_semi")).withColumn(
+            "record_sha", F.sha2(F.col("record"), 256)
+        )
+        seen = self.seen_index(spark)
+        if seen is not None:
+            earlier = F.coalesce(F.col("seen_batch") < F.col("batch_id"), F.lit(False))
+            records = (
+                records.join(seen, "record_sha", "left")
+                .withColumn("resent", F.when(F.col("kind") == "valid", F.col("resent") | earlier))
+                .drop("seen_batch")
+            )
+        records = materialize(records)
         committed_now: list[int] = []
         groups = [pending[i : i + self.group_size] for i in range(0, len(pending), self.group_size)]
         for n, group in enumerate(groups):
             if max_groups is not None and n >= max_groups:
                 break
             chosen = records.filter(F.col("batch_id").isin(group))
-            kept = chosen.filter((F.col("kind") == "valid") & ~F.col("resent")).select(
-                *KEPT_COLUMNS, F.sha2(F.col("record"), 256).alias("record_sha")
-            )
+            kept = chosen.filter((F.col("kind") == "valid") & ~F.col("resent")).select(*KEPT_COLUMNS, "record_sha")
             rejects = chosen.filter(F.col("kind") == "rejected").select("batch_id", "line_no", "record", "reason")
             for df, path in ((kept, self.lines_path), (rejects, self.rejects_path)):
                 df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
