@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 import pytest
-from conftest import raw_lines
+from helpers import raw_lines
 from pyspark.sql import functions as F
 
 from tillscope.operators import churn, cleaning, cohorts, evaluation, reports, rfm, segments

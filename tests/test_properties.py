@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from conftest import raw_lines
+from helpers import raw_lines
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -6,7 +6,7 @@ import os
 
 import pytest
 from compare import data_dir
-from conftest import raw_lines
+from helpers import raw_lines
 from pyspark.errors import AnalysisException
 
 from tillscope.plans import batch

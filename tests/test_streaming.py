@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from conftest import raw_lines
+from helpers import raw_lines
 
 from tillscope.operators import cleaning, cohorts, rfm
 from tillscope.session import scratch_path
