@@ -156,6 +156,16 @@ def fit_kmeans(
     return KMeansFit(assigned=assigned, cost=float(cost or 0.0), centres=centres, model=best_model)
 
 
+def fit_report(fit: KMeansFit, per_cluster: int = 1000) -> DataFrame:
+    """One row describing a fit: k, customers, within-cluster cost and estimated silhouette."""
+    sil = silhouette_estimate(fit.assigned, per_cluster=per_cluster).first()
+    spark = fit.assigned.sparkSession
+    return spark.createDataFrame(
+        [(len(fit.centres), sil["customers"], fit.cost, sil["silhouette_est"])],
+        "k int, customers bigint, within_cluster_cost double, silhouette_est double",
+    )
+
+
 def cluster_centroids(segmented: DataFrame, cluster_col: str = "cluster") -> DataFrame:
     """Per cluster: customers and mean raw recency, frequency and spend."""
     return segmented.groupBy(F.col(cluster_col).cast("int").alias("cluster")).agg(

@@ -37,8 +37,13 @@ def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write and return the transactions table."""
-    return write_stage_table(inputs.clean_lines(spark, tables_dir), _out(spark, out_dir, "transactions"))
+    """Write and return the transactions table; the data quality report is written beside it."""
+    base = out_dir or scratch_path(spark, "stages")
+    written = write_stage_table(inputs.clean_lines(spark, tables_dir), _out(spark, base, "transactions"))
+    write_stage_table(
+        cleaning.data_quality_report(inputs.loaded_lines(spark, tables_dir)), _out(spark, base, "data_quality_report")
+    )
+    return written
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,14 +267,22 @@ def kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit k-means, name the clusters, write and return the segments table."""
+    """Fit k-means, name the clusters, write and return the segments table.
+
+    The segment profile and a one-row fit report (k, within-cluster cost,
+    estimated silhouette) are written beside it.
+    """
     scored = inputs.scored_customers(spark, tables_dir)
     fit = segments.fit_kmeans(materialize(segments.standardize(scored)))
     named = segments.customer_segments(scored, fit).select(
         "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_score",
         "cluster", "segment",
     )
-    return write_stage_table(named, _out(spark, out_dir, "segments"))
+    base = out_dir or scratch_path(spark, "stages")
+    written = write_stage_table(named, _out(spark, base, "segments"))
+    write_stage_table(segments.segment_profile(written), _out(spark, base, "segment_profile"))
+    write_stage_table(segments.fit_report(fit), _out(spark, base, "segment_fit"))
+    return written
 
 
 def segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:

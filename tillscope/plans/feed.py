@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.plans import inputs
 from tillscope.session import scratch_path
 from tillscope.sources import feed as feed_ops
+from tillscope.sources.stage_tables import write_stage_table
 
 
 def ingest_feed_batches(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -20,9 +21,10 @@ def ingest_feed_batches(spark: SparkSession, tables_dir: str, store_dir: str | N
     return store.lines(spark)
 
 
-def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed records failing validation, with the reason."""
-    return feed_ops.feed_rejects(inputs.feed(spark, tables_dir))
+def feed_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine of feed records failing validation, with the reason, and return it."""
+    path = f"{(out_dir or scratch_path(spark, 'feed-quarantine')).rstrip('/')}/feed_rejects"
+    return write_stage_table(feed_ops.feed_rejects(inputs.feed(spark, tables_dir)), path)
 
 
 def feed_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
