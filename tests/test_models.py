@@ -84,3 +84,18 @@ def test_churn_forest_invariants(spark):
     metrics = churn.training_metrics(fitted).first()
     assert metrics["test_rows"] == len(test_ids) and metrics["train_rows"] == n - len(test_ids)
     assert 0 <= metrics["roc_auc"] <= 1
+
+
+def test_saved_forest_gives_the_same_scores(spark):
+    from tillscope.plans import batch
+    from tillscope.session import scratch_path
+
+    tables = data_dir("sf0.001")
+    out = scratch_path(spark, "churn-saved")
+    metrics = batch.churn_model_training(spark, tables, out_dir=out).first()
+    saved = batch.churn_predictions(spark, tables, model_dir=f"{out}/churn_model")
+    written = spark.read.parquet(f"{out}/predictions")
+    assert saved.exceptAll(written).count() == 0 and written.exceptAll(saved).count() == 0
+    importance = batch.feature_importance(spark, tables, model_dir=f"{out}/churn_model").collect()
+    assert [r["feature"] for r in importance] == [r["feature"] for r in spark.read.parquet(f"{out}/importance").orderBy(F.desc("importance"), "feature").collect()]
+    assert metrics["test_rows"] > 0

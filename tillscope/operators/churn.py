@@ -210,6 +210,24 @@ def train_churn_model(
     return ChurnModel(model=model, feature_cols=list(feature_cols), split=split, test_scored=test_scored)
 
 
+def save_model(fitted: ChurnModel, path: str) -> None:
+    """Save the forest (and its feature list) to a new folder ``path``."""
+    fitted.model.save(f"{path.rstrip('/')}/forest")
+    spark = fitted.split.sparkSession
+    spark.createDataFrame([(i, c) for i, c in enumerate(fitted.feature_cols)], "position int, feature string").write.parquet(
+        f"{path.rstrip('/')}/features"
+    )
+
+
+def load_model(spark, path: str, features: DataFrame) -> ChurnModel:
+    """A saved forest with the split of ``features`` (the split is recomputed, it is exact and seeded)."""
+    model = RandomForestClassificationModel.load(f"{path.rstrip('/')}/forest")
+    cols = [r["feature"] for r in spark.read.parquet(f"{path.rstrip('/')}/features").orderBy("position").collect()]
+    split = materialize(stratified_split(features))
+    test = features.join(split.filter(F.col("split") == "test").select("customer_id"), "customer_id")
+    return ChurnModel(model=model, feature_cols=cols, split=split, test_scored=score(model, test, cols))
+
+
 def training_metrics(fitted: ChurnModel) -> DataFrame:
     """One row: split sizes, test ROC-AUC, accuracy and class-1 precision, recall, F1."""
     scored = materialize(fitted.test_scored.select("customer_id", "churn", "churn_prediction", "churn_probability"))

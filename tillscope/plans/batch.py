@@ -151,28 +151,40 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_model_training(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the churn forest, write predictions and importances, return test metrics."""
+    """Fit the churn forest, write predictions, importances and the model, return test metrics.
+
+    The model goes to ``<out_dir>/churn_model``; pass that folder as
+    ``model_dir`` to the prediction and importance jobs to reuse the fit.
+    """
+    base = out_dir or scratch_path(spark, "stages")
     feats = inputs.features(spark, tables_dir)
     fitted = churn.train_churn_model(feats)
-    write_stage_table(churn.churn_predictions(fitted, feats), _out(spark, out_dir, "predictions"))
-    write_stage_table(churn.feature_importance(fitted), _out(spark, out_dir, "importance"))
+    write_stage_table(churn.churn_predictions(fitted, feats), _out(spark, base, "predictions"))
+    write_stage_table(churn.feature_importance(fitted), _out(spark, base, "importance"))
+    churn.save_model(fitted, _out(spark, base, "churn_model"))
     return churn.training_metrics(fitted)
 
 
-def churn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class and probability for every customer from the fitted forest."""
+def _fitted(spark: SparkSession, feats: DataFrame, model_dir: str | None) -> churn.ChurnModel:
+    if model_dir is not None:
+        return churn.load_model(spark, model_dir, feats)
+    return churn.train_churn_model(feats)
+
+
+def churn_predictions(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Class and probability for every customer from the forest (fitted here unless ``model_dir`` is given)."""
     feats = inputs.features(spark, tables_dir)
-    return materialize(churn.churn_predictions(churn.train_churn_model(feats), feats))
+    return materialize(churn.churn_predictions(_fitted(spark, feats, model_dir), feats))
 
 
-def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Impurity importance of the churn features."""
-    return churn.feature_importance(churn.train_churn_model(inputs.features(spark, tables_dir)))
+def feature_importance(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Impurity importance of the churn features (fitted here unless ``model_dir`` is given)."""
+    return churn.feature_importance(_fitted(spark, inputs.features(spark, tables_dir), model_dir))
 
 
-def churn_risk_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty customers the fitted forest rates most likely to churn."""
-    return churn.top_churn_risk(churn_predictions(spark, tables_dir))
+def churn_risk_ranking(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The twenty customers the forest rates most likely to churn."""
+    return churn.top_churn_risk(churn_predictions(spark, tables_dir, model_dir))
 
 
 # ------------------------------------------------------------------ cohorts
