@@ -55,6 +55,7 @@ FEED_ROWS = [
     (3, 1, "9000004,10005,CUP,3,2024-02-30 10:00:00,£1.25,13001.0,Spain"),
     (3, 2, "9000005,10006,CUP,-3,2024-01-03 10:00:00,1.25,13002.5,Spain"),
     (3, 3, "9000006,10007,CUP,3,2024-02-30 10:00:00,1.25,13003.0,Spain"),
+    (3, 4, ",10008,,2,2024-01-03 10:00:00,1.00,13003.0,"),
 ]
 
 
@@ -68,7 +69,8 @@ def feed_frame(spark):
 def test_feed_rules(spark):
     feed = feed_frame(spark)
     kept = {(r["batch_id"], r["line_no"]): r for r in feed_ops.feed_lines(feed).collect()}
-    assert set(kept) == {(1, 2), (1, 3), (3, 3)}
+    assert set(kept) == {(1, 2), (1, 3), (3, 3), (3, 4)}
+    assert (kept[(3, 4)]["invoice_no"], kept[(3, 4)]["description"], kept[(3, 4)]["country"]) == (None, None, None)
     assert kept[(1, 2)]["description"] == 'MUG, "big"' and kept[(1, 3)]["customer_id"] is None
     assert kept[(3, 3)]["invoice_ts"] is None
     reasons = {(r["batch_id"], r["line_no"]): r["reason"] for r in feed_ops.feed_rejects(feed).collect()}

@@ -9,7 +9,7 @@ FEED_CTES = rf"""
 recs AS (
   SELECT batch_id, line_no, arg_min(record, received_at) AS record FROM invoice_feed GROUP BY batch_id, line_no),
 split AS (
-  SELECT *, regexp_extract_all(record, '(?:^|,)({_FIELD})', 1) AS parts,
+  SELECT *, regexp_extract_all(',' || record, ',({_FIELD})', 1) AS parts,
          regexp_full_match(record, '(?:{_FIELD})(?:,(?:{_FIELD}))*') AS shaped,
          lower(trim(regexp_replace(ltrim(regexp_extract(record, '^([^,]*)', 1), chr(65279)), '^\s*"|"\s*$', '', 'g'))) AS first_field
   FROM recs),

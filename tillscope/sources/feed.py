@@ -35,7 +35,9 @@ REASONS = ["field_count", "quantity", "unit_price", "customer_id"]
 # One CSV field: a quoted field with "" escapes, or an unquoted field without commas or quotes.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+# Each field with the comma before it; the record is scanned with a comma prepended, so no match is
+# empty and an empty first field is not skipped.
+FIELD_PATTERN = rf",({_FIELD})"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -80,7 +82,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     first_clean = F.lower(F.trim(F.regexp_replace(F.regexp_replace(first_field, "^\\x{FEFF}", ""), '^\\s*"|"\\s*$', "")))
     is_blank = record.rlike(r"^\s*$")
     is_header = first_clean == HEADER_FIRST_FIELD
-    fields = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     well_formed = record.rlike(RECORD_PATTERN) & (F.size(fields) == FEED_FIELDS)
     withf = records.withColumn("_f", F.when(well_formed, F.transform(fields, _unquote)))
     f = F.col("_f")
