@@ -101,7 +101,7 @@ def _edges_below(value: Column, edges: list[float]) -> Column:
     return sum((F.when(value > F.lit(e), 1).otherwise(0) for e in edges), F.lit(0))
 
 
-def rfm_scores(metrics: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
+def rfm_scores(metrics: DataFrame, bins: int = SCORE_BINS, materialized: bool = False) -> DataFrame:
     """Add quintile scores 1..5 and the three-digit RFM code.
 
     ``m_score`` = 1 + monetary edges below; ``r_score`` = 5 - recency edges
@@ -111,8 +111,13 @@ def rfm_scores(metrics: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
 
     Recency is a whole number of days, so its edges come from a per-day
     histogram; spend and frequency ranks use the distributed row numbering.
+    The metrics are read several times; pass ``materialized=True`` when they
+    are already a cheap read (``rfm_metrics`` output is a projection of a
+    checkpoint), otherwise they are checkpointed first.
     """
-    metrics = materialize(metrics.select(*RFM_COLUMNS))
+    metrics = metrics.select(*RFM_COLUMNS)
+    if not materialized:
+        metrics = materialize(metrics)
     n = metrics.count()
     positions = quantile_positions(n, bins)
     recency_edges = values_at_positions_by_histogram(metrics, "recency", positions)
@@ -136,7 +141,7 @@ def rfm_scores(metrics: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
 
 def rfm_table(clean: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     """Metrics and scores for every scored customer."""
-    return rfm_scores(rfm_metrics(clean), bins)
+    return rfm_scores(rfm_metrics(clean), bins, materialized=True)
 
 
 def rfm_preview(rfm: DataFrame, rows: int = 5) -> DataFrame:

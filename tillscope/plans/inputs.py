@@ -39,13 +39,13 @@ def metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scored customer table, materialized because several steps read it."""
-    return materialize(rfm_scores(metrics(spark, tables_dir)))
+    return materialize(rfm_scores(metrics(spark, tables_dir), materialized=True))
 
 
 def features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The churn feature table, materialized."""
     clean = materialize(clean_lines(spark, tables_dir))
-    rfm = rfm_scores(rfm_metrics(clean))
+    rfm = rfm_scores(rfm_metrics(clean), materialized=True)
     return materialize(churn_features(rfm, purchase_stats(clean)))
 
 

@@ -58,7 +58,7 @@ class Refresh:
         write_stage_table(inputs.clean_lines(self.spark, self.tables_dir), self.path("transactions"))
 
     def scoring(self) -> None:
-        write_stage_table(rfm_scores(rfm_metrics(self.read("transactions"))), self.path("rfm"))
+        write_stage_table(rfm_scores(rfm_metrics(self.read("transactions")), materialized=True), self.path("rfm"))
 
     def segmentation(self) -> None:
         rfm = self.read("rfm")
