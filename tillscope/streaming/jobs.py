@@ -37,7 +37,7 @@ from tillscope.operators.cohorts import month_spine
 from tillscope.operators.rfm import ts_literal
 from tillscope.schema import RAW_INVOICE_LINES, TRANSACTION_COLUMNS
 from tillscope.sources.invoice_lines import load_transactions
-from tillscope.sources.stage_tables import is_complete, list_dirs, path_exists
+from tillscope.sources.stage_tables import is_complete, list_dirs, path_exists, write_stage_table
 
 BATCH_COL = "_batch"
 
@@ -209,6 +209,11 @@ class StreamingCleaner:
         return lines.join(rare, "country", "left_anti").select(*TRANSACTION_COLUMNS)
 
 
+def publish_transactions(cleaner: "StreamingCleaner", spark: SparkSession, path: str) -> DataFrame:
+    """Write the current transactions table as a stage table (replaced whole) and return it."""
+    return write_stage_table(cleaner.transactions(spark), path)
+
+
 def load_transactions_schema() -> str:
     return (
         "invoice_no string, stock_code string, description string, quantity bigint, invoice_ts timestamp_ntz, "
