@@ -59,7 +59,7 @@ def test_streams_restart_and_match_batch(spark):
     everything = files[0] + files[1] + files[2]
     batch_clean = cleaning.clean_transactions(load_transactions(raw_lines(spark, everything)))
     assert rows_of(cleaner.transactions(spark)) == rows_of(batch_clean)
-    published = jobs.publish_transactions(cleaner, spark, f"{run}/transactions")
+    published = cleaner.publish(spark, f"{run}/transactions")
     assert rows_of(published) == rows_of(batch_clean)
     assert rows_of(jobs.monthly_revenue_from_state(keyed["monthly"].state(spark, f"{run}/monthly"))) == rows_of(
         cohorts.monthly_revenue(batch_clean)

@@ -208,10 +208,9 @@ class StreamingCleaner:
         )
         return lines.join(rare, "country", "left_anti").select(*TRANSACTION_COLUMNS)
 
-
-def publish_transactions(cleaner: "StreamingCleaner", spark: SparkSession, path: str) -> DataFrame:
-    """Write the current transactions table as a stage table (replaced whole) and return it."""
-    return write_stage_table(cleaner.transactions(spark), path)
+    def publish(self, spark: SparkSession, path: str) -> DataFrame:
+        """Write the current transactions table as a stage table (replaced whole) and return it."""
+        return write_stage_table(self.transactions(spark), path)
 
 
 def load_transactions_schema() -> str:
