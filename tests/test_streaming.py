@@ -92,3 +92,22 @@ def test_watermark_drops_lines_for_closed_hours(spark):
     got = {r["window_start"]: r["lines"] for r in rows}
     assert got[dt.datetime(2011, 1, 1, 10)] == 1
     assert got[dt.datetime(2011, 1, 6, 10)] == 1
+
+
+def test_continuous_run_picks_up_new_files(spark):
+    files = arrivals()
+    run = scratch_path(spark, "stream-continuous")
+    landing = f"{run}/landing"
+    land(spark, landing, files[0], 0)
+    job = jobs.customer_months_job()
+    query = job.run(jobs.line_stream(spark, landing), f"{run}/state", every="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, landing, files[1] + files[2], 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch_clean = cleaning.clean_transactions(load_transactions(raw_lines(spark, files[0] + files[1] + files[2])))
+    assert rows_of(jobs.cohort_counts_from_state(job.state(spark, f"{run}/state"))) == rows_of(
+        cohorts.cohort_counts(batch_clean)
+    )

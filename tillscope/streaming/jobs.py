@@ -18,6 +18,10 @@ change that — so every state keeps the country in its key and the served
 tables drop rare countries on read. Nothing is dropped for lateness: a late
 line simply updates its own key.
 
+Every job either catches up on what has landed and stops (the default,
+``availableNow``) or, given ``every``, keeps running on a processing-time
+trigger and returns the ``StreamingQuery``.
+
 ``hourly_revenue_watermarked`` is the one windowed job: event-time windows
 with a three-day watermark in append mode, closing each hour once event
 time passes it by three days; later lines for a closed hour are dropped.
@@ -28,6 +32,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import exact
@@ -76,18 +81,24 @@ def _append_batch(path: str):
     return write
 
 
-def _run(stream_df: DataFrame, sink, checkpoint: str, output_mode: str, name: str) -> None:
-    query = (
+def _run(
+    stream_df: DataFrame, sink, checkpoint: str, output_mode: str, name: str, every: str | None = None
+) -> StreamingQuery | None:
+    """Start the query. With ``every`` unset, process everything landed so far and stop;
+    otherwise run continuously with that processing-time trigger and return the running query."""
+    writer = (
         stream_df.writeStream.queryName(name)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
     )
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,11 +117,12 @@ class KeyedStateJob:
         self.aggs = list(aggs)
         self.key_names = list(key_names)
 
-    def run(self, raw_stream: DataFrame, state_dir: str) -> None:
-        """Process all landed files not yet processed, then stop."""
+    def run(self, raw_stream: DataFrame, state_dir: str, every: str | None = None) -> StreamingQuery | None:
+        """Process all landed files not yet processed, then stop; or, with ``every``
+        (e.g. ``"1 minute"``), keep running and return the query."""
         base = state_dir.rstrip("/")
         updates = candidate_lines(raw_stream).groupBy(*self.keys).agg(*self.aggs)
-        _run(updates, _append_batch(f"{base}/log"), f"{base}/checkpoint", "update", self.name)
+        return _run(updates, _append_batch(f"{base}/log"), f"{base}/checkpoint", "update", self.name, every)
 
     def _latest_snapshot(self, spark: SparkSession, state_dir: str) -> int | None:
         """Micro-batch id covered by the newest complete snapshot, if any."""
@@ -182,7 +194,8 @@ class StreamingCleaner:
         self.state_dir = state_dir.rstrip("/")
         self.min_lines = min_lines
 
-    def run(self, raw_stream: DataFrame) -> None:
+    def run(self, raw_stream: DataFrame, every: str | None = None) -> StreamingQuery | None:
+        """Process landed files as in ``KeyedStateJob.run``."""
         lines_path = f"{self.state_dir}/lines"
         counts_path = f"{self.state_dir}/country_counts"
 
@@ -195,7 +208,14 @@ class StreamingCleaner:
             _append_batch(counts_path)(counts, batch_id)
             passing.unpersist()
 
-        _run(candidate_lines(raw_stream).select(*TRANSACTION_COLUMNS), write, f"{self.state_dir}/checkpoint", "append", "clean")
+        return _run(
+            candidate_lines(raw_stream).select(*TRANSACTION_COLUMNS),
+            write,
+            f"{self.state_dir}/checkpoint",
+            "append",
+            "clean",
+            every,
+        )
 
     def transactions(self, spark: SparkSession) -> DataFrame:
         lines_path = f"{self.state_dir}/lines"
