@@ -323,7 +323,9 @@ def cohort_counts_from_state(state: DataFrame, min_lines: int = MIN_COUNTRY_LINE
 # ------------------------------------------------ watermarked hourly windows
 
 
-def hourly_revenue_watermarked(raw_stream: DataFrame, out_dir: str, lateness: str = "3 days") -> None:
+def hourly_revenue_watermarked(
+    raw_stream: DataFrame, out_dir: str, lateness: str = "3 days", every: str | None = None
+) -> StreamingQuery | None:
     """Closed hourly revenue windows, appended to Parquet under ``out_dir``.
 
     Lines passing the row rules with an invoice time are windowed by hour of
@@ -346,18 +348,20 @@ def hourly_revenue_watermarked(raw_stream: DataFrame, out_dir: str, lateness: st
             "lines",
         )
     )
-    query = (
+    writer = (
         windows.writeStream.queryName("hourly_revenue")
         .outputMode("append")
         .format("parquet")
         .option("path", f"{base}/windows")
         .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 def hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
