@@ -32,3 +32,17 @@ def test_line_level_aggregates_do_not_gather_into_one_task(spark):
         plan = physical(df)
         assert "SinglePartition" not in plan
         assert "EvalPython" not in plan
+
+
+def test_customer_figures_aggregate_per_invoice_first(spark):
+    import re
+
+    from tillscope.operators import churn, rfm
+
+    clean = inputs.clean_lines(spark, data_dir("sf0.01"))
+    plan = physical(rfm.customer_totals(clean))
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, invoice_no#\d+", plan)
+    stats = physical(churn.purchase_stats(clean))
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, stock_code#\d+", stats)
+    months = physical(cohorts.customer_months(clean))
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, \w+#\d+", months)
