@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import decontamination, mixture, nearest, secret_scan, token_counts, toxicity, url_filter, warc
+from tillscope.llm import decontamination, mixture, nearest, ngram_join, repeats, secret_scan, token_counts, toxicity, url_filter, warc
 from tillscope.session import scratch_path, table_path
 
 URL_RULES = [
@@ -114,3 +114,21 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         "sentences",
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that the corpus repeats."""
+    found = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 four-word shingles."""
+    return ngram_join.similar_documents(_table(spark, tables_dir, "documents"), n=4, percent=85)
