@@ -4,13 +4,14 @@ Every position starts a suffix, and two suffixes that agree for ``length`` bytes
 are a repeat. Suffixes are sorted only as deep as that, from the most
 significant digit on, and only those that still share all digits so far go on:
 
-1. The first digit of a suffix is its rarest-looking short gram: of all grams
-   in its first ``length`` bytes, the one with the smallest hash. Neighbouring
-   suffixes mostly share it, so a whole run of them travels as one row.
-2. The second digit is the content of the whole run. Runs that agree in it agree
-   in all their suffixes.
-3. Runs that share only the first digit are split into single suffixes, one run
-   for each content, and these are compared over the full ``length``.
+1. The first digit of a suffix is the gram with the smallest hash among those in
+   its first ``length`` bytes. Neighbouring suffixes mostly share it, so a whole
+   run of them travels as one row. Runs with equal content repeat as a whole.
+2. Runs that share the digit but differ in content are cut into short chunks at
+   fixed distances from that gram, one run for each content. The second digit is
+   a chunk's core: the bytes that all its suffixes have in common.
+3. Suffixes that share the core are told apart by the few bytes before and after
+   it, which come with the chunk.
 
 Groups of more than one suffix at the end are exactly the repeated windows.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.hashing import Stretches, mix
@@ -32,7 +33,12 @@ GRAM = 24
 PIECE = 1 << 20
 _PLACE_BITS = np.uint64(21)
 
-RUN_SCHEMA = "digit long, content long, doc_id {id_type}, first int, suffixes int"
+#: Suffixes in a chunk.
+CHUNK = 16
+
+#: ``gram`` is the distance from the first suffix of the run to its gram.
+RUN_SCHEMA = "digit long, content long, doc_id {id_type}, first int, suffixes short, gram short"
+CHUNK_SCHEMA = "core long, before binary, after binary, doc_id {id_type}, start int, low int, high int, single boolean"
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -47,7 +53,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def suffix_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of suffixes with the same first digit: digit, content, first position, number."""
+    """Runs of suffixes with the same first digit: digit, content, first position, number, distance to the gram."""
     data = np.frombuffer(text, dtype=np.uint8)
     for start in range(0, len(data) - length + 1, PIECE):
         piece = data[start : start + PIECE + length - 1]
@@ -58,7 +64,7 @@ def suffix_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         first = np.concatenate(([0], np.flatnonzero(place[1:] != place[:-1]) + 1))
         number = np.diff(np.append(first, len(place)))
         content = mix(Stretches(piece, 1).of(first, first + number + length - 1) + number.astype(np.uint64))
-        yield grams[place[first]].view(np.int64), content.view(np.int64), first + start, number
+        yield grams[place[first]].view(np.int64), content.view(np.int64), first + start, number, place[first] - first
 
 
 def _bodies(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -73,42 +79,90 @@ def find_runs(bodies: DataFrame, length: int) -> DataFrame:
             found = [(row, *run) for row, body in enumerate(batch.column(1)) for run in suffix_runs(body.as_py(), length)]
             if found:
                 rows, *columns = zip(*found)
-                digit, content, first, number = map(np.concatenate, columns)
+                digit, content, first, number, gram = map(np.concatenate, columns)
                 owner = np.repeat(rows, [len(x) for x in columns[0]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digit), pa.array(content), batch.column(0).take(pa.array(owner)), pa.array(first.astype(np.int32)), pa.array(number.astype(np.int32))],
-                    names=["digit", "content", "doc_id", "first", "suffixes"],
+                    [
+                        pa.array(digit),
+                        pa.array(content),
+                        batch.column(0).take(pa.array(owner)),
+                        pa.array(first.astype(np.int32)),
+                        pa.array(number.astype(np.int16)),
+                        pa.array(gram.astype(np.int16)),
+                    ],
+                    names=["digit", "content", "doc_id", "first", "suffixes", "gram"],
                 )
 
     return bodies.mapInArrow(scan, RUN_SCHEMA.format(id_type=bodies.schema["doc_id"].dataType.simpleString()))
 
 
+def chunks_of(text: bytes, runs: dict[str, np.ndarray], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cut runs into chunks: core, bytes before and after it, place of the first suffix, suffixes in use, single.
+
+    A chunk's suffixes start ``low`` to ``high`` bytes after ``start``; bytes past
+    the ends of the text are zero and belong to no suffix in use.
+    """
+    margin, pieces = CHUNK - 1, runs["first"] // PIECE
+    for piece in np.unique(pieces):
+        first, number, gram, single = (runs[c][pieces == piece].astype(np.int64) for c in ("first", "suffixes", "gram", "single"))
+        origin = max(0, int(first.min()) - CHUNK)
+        body = text[origin : int((first + number).max()) + length + CHUNK]
+        data = np.zeros(len(body) + 2 * CHUNK, dtype=np.uint8)
+        data[CHUNK : CHUNK + len(body)] = np.frombuffer(body, dtype=np.uint8)
+        nearest, farthest = (gram - number + 1) // CHUNK, gram // CHUNK
+        of_run = np.repeat(np.arange(len(first)), farthest - nearest + 1)
+        step = np.arange(len(of_run)) - np.repeat(np.cumsum(farthest - nearest + 1) - (farthest - nearest + 1), farthest - nearest + 1)
+        start = (first + gram)[of_run] - CHUNK * (nearest[of_run] + step) - margin
+        at = start - origin + CHUNK
+        core = mix(Stretches(data, 1).of(at + margin, at + length))
+        around = np.arange(margin)
+        low = np.maximum(first[of_run] - start, 0)
+        high = np.minimum((first + number)[of_run] - 1 - start, margin)
+        yield core.view(np.int64), data[at[:, None] + around], data[at[:, None] + length + around], start, low, high, single[of_run]
+
+
 def split_runs(bodies_with_runs: DataFrame, length: int) -> DataFrame:
-    """Single suffixes of the listed runs, with the hash of their full length."""
+    """Chunks of the listed runs."""
     id_type = bodies_with_runs.schema["doc_id"].dataType.simpleString()
+    binary = lambda rows: pa.FixedSizeBinaryArray.from_buffers(pa.binary(CHUNK - 1), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))]).cast(pa.binary())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (body, runs) in enumerate(zip(batch.column(1), batch.column(2))):
-                runs = runs.as_py()
-                if not runs:
-                    continue
-                data = np.frombuffer(body.as_py(), dtype=np.uint8)
-                at = [np.arange(r["first"], r["first"] + r["suffixes"]) for r in runs]
-                full = [mix(Stretches(data[a[0] : a[-1] + length], 1).windows(length)) for a in at]
-                number = sum(map(len, at))
+            found = []
+            for row in np.flatnonzero(batch.column(2).is_valid().to_numpy(zero_copy_only=False)):
+                runs = batch.column(2)[row].values
+                columns = {name: runs.field(name).to_numpy(zero_copy_only=False) for name in ("first", "suffixes", "gram", "single")}
+                found += [(row, *chunks) for chunks in chunks_of(batch.column(1)[row].as_py(), columns, length)]
+            if found:
+                rows, *columns = zip(*found)
+                core, before, after, start, low, high, single = map(np.concatenate, columns)
+                owner = pa.array(np.repeat(rows, [len(x) for x in columns[0]]))
+                small = lambda x: pa.array(x.astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat([r["digit"] for r in runs], [len(a) for a in at])),
-                        pa.array(np.concatenate(full).view(np.int64)),
-                        batch.column(0).take(pa.array(np.full(number, row))),
-                        pa.array(np.concatenate(at).astype(np.int32)),
-                        pa.array(np.repeat([r["single"] for r in runs], [len(a) for a in at])),
-                    ],
-                    names=["digit", "full", "doc_id", "first", "single"],
+                    [pa.array(core), binary(before), binary(after), batch.column(0).take(owner), small(start), small(low), small(high), pa.array(single > 0)],
+                    names=["core", "before", "after", "doc_id", "start", "low", "high", "single"],
                 )
 
-    return bodies_with_runs.mapInArrow(split, f"digit long, full long, doc_id {id_type}, first int, single boolean")
+    return bodies_with_runs.mapInArrow(split, CHUNK_SCHEMA.format(id_type=id_type))
+
+
+def equal_suffixes(chunks: DataFrame, length: int) -> DataFrame:
+    """Spans of the suffixes that another chunk has as well: ``doc_id, first, end``.
+
+    All grouping is by core, so the chunks are shuffled once.
+    """
+    shared = chunks.withColumn("n", F.count("*").over(Window.partitionBy("core"))).filter("n > 1").drop("n")
+    suffix = shared.withColumn("at", F.explode(F.sequence("low", "high"))).select(
+        "core",
+        "at",
+        F.expr(f"substring(before, at + 1, {CHUNK - 1} - at)").alias("before"),
+        F.expr("substring(after, 1, at)").alias("after"),
+        "doc_id",
+        (F.col("start") + F.col("at")).alias("first"),
+        "single",
+    )
+    same = suffix.withColumn("n", F.count("*").over(Window.partitionBy("core", "at", "before", "after")))
+    return same.filter("n > 1 and single").select("doc_id", "first", (F.col("first") + length).alias("end"))
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,34 +175,31 @@ def remove_repeats(documents: DataFrame, length: int = 200, id_col: str = "doc_i
     unique. Other columns are ignored.
     """
     bodies = _bodies(documents, id_col, text_col)
-    runs = store(find_runs(bodies, length), "suffix-runs")
-    shared = (
-        runs.groupBy("digit")
-        .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-        .filter("n > 1")
-        .select("digit", (F.col("low") != F.col("high")).alias("mixed"))
-    )
-    shared = store(runs.join(shared, "digit"), "shared-runs")
-    ends = lambda n: (F.col("first") + n + F.lit(length - 1)).alias("end")
-
-    contents = store(
-        shared.filter("mixed")
-        .groupBy("digit", "content")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "suffixes")).alias("one")),
-        "run-contents",
+    content = Window.partitionBy("digit", "content")
+    runs = find_runs(bodies, length).withColumns(
+        {"place": F.row_number().over(content.orderBy("doc_id", "first")), "equal": F.count("*").over(content)}
     )
-    again = contents.filter("n > 1").select("digit", "content")
-    whole = shared.filter("not mixed").select("doc_id", "first", ends(F.col("suffixes"))).unionByName(
-        shared.filter("mixed").join(again, ["digit", "content"], "left_semi").select("doc_id", "first", ends(F.col("suffixes")))
+    runs = runs.withColumn("sharing", F.count("*").over(Window.partitionBy("digit"))).filter("sharing > 1")
+    shared = store(
+        runs.select(
+            "doc_id",
+            "first",
+            "suffixes",
+            "gram",
+            (F.col("equal") > 1).alias("whole"),
+            ((F.col("equal") < F.col("sharing")) & (F.col("place") == 1)).alias("split"),
+        ).filter("whole or split"),
+        "shared-runs",
     )
-    to_split = contents.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("digit", "one.first", "one.suffixes", (F.col("n") == 1).alias("single"))).alias("runs")
+    whole = shared.filter("whole").select("doc_id", "first", (F.col("first") + F.col("suffixes") + (length - 1)).alias("end"))
+    to_split = (
+        shared.filter("split")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("first", "suffixes", "gram", (~F.col("whole")).alias("single"))).alias("runs"))
     )
     # Both joins read the texts through the same exchange, so they are shuffled once.
-    suffixes = split_runs(bodies.join(to_split.hint("shuffle_hash"), "doc_id", "left"), length)
-    equal = suffixes.groupBy("digit", "full").agg(F.count("*").alias("n"), F.collect_list(F.when(F.col("single"), F.struct("doc_id", "first"))).alias("at"))
-    parts = equal.filter("n > 1").select(F.explode("at").alias("at")).select("at.doc_id", "at.first", (F.col("at.first") + length).alias("end"))
-    spans = whole.unionByName(parts).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    chunks = split_runs(bodies.join(to_split.hint("shuffle_hash"), "doc_id", "left"), length)
+    spans = whole.unionByName(equal_suffixes(chunks, length)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
     id_type = bodies.schema["doc_id"].dataType.simpleString()
 
