@@ -6,7 +6,8 @@ transpose, computed in blocks. Two steps keep it sparse:
 - The n-grams of a document are dealt to numbered parts by hash. Two sets as
   similar as asked differ in a bounded number of n-grams, so with more parts than
   that, some part is equal in both. Only documents that share a part can be
-  linked, and those are chained together into candidate groups.
+  linked. A parity sketch of each set drops the pairs that must differ in more
+  n-grams than their sizes allow; what remains forms candidate groups.
 - Candidate groups are cut into blocks of bounded size. A task takes two blocks,
   multiplies their columns a slice at a time, accumulates the overlap counts and
   drops the pairs below the bound that their sizes set.
@@ -31,6 +32,8 @@ from tillscope.llm.storage import store
 
 #: Documents and n-grams in a block at most (on average, blocks being dealt by hash).
 BLOCK_DOCUMENTS, BLOCK_NGRAMS = 256, 400_000
+#: Up to so many documents that share a part, every pair is tested by sketch; larger groups stay together untested.
+TESTED_GROUP = 64
 #: Columns multiplied at once.
 SLICE = 4096
 #: Parts beyond the largest possible difference, so that documents with few empty parts need not list those.
@@ -107,6 +110,27 @@ class PartKeys:
         return np.concatenate(found)
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """For each of about as many bits as there are n-grams, whether an odd number of them falls on it."""
+    bits = 1 << max(6, int(len(grams) - 1).bit_length())
+    odd = np.bincount((mix(grams) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(size_a: int, sketch_a: bytes, size_b: int, sketch_b: bytes, percent: int) -> bool:
+    """Whether two sets can reach the similarity: false only if they surely differ in too many n-grams.
+
+    Every bit that differs stands for at least one n-gram that only one set has.
+    A longer sketch is folded to the length of the shorter.
+    """
+    length = min(len(sketch_a), len(sketch_b))
+    folded = 0
+    for sketch in (sketch_a, sketch_b):
+        for start in range(0, len(sketch), length):
+            folded ^= int.from_bytes(sketch[start : start + length], "little")
+    return folded.bit_count() * (100 + percent) <= (100 - percent) * (size_a + size_b)
+
+
 def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one of its group of links, from a blocked incidence product."""
     count, sizes = len(sets), np.array([len(s) for s in sets], dtype=np.int64)
@@ -156,7 +180,13 @@ def similar_documents(
             sets = [ngram_set(body.as_py(), n) for body in batch.column(1)]
             node = np.array([set_id(s) for s in sets], dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(node)], names=["doc_id", "n_shingles", "node"]
+                [
+                    batch.column(0),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(node),
+                    pa.array([parity_sketch(s) for s in sets], pa.binary()),
+                ],
+                names=["doc_id", "n_shingles", "node", "sketch"],
             )
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,15 +200,14 @@ def similar_documents(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(node.view(np.int64))], names=["key", "node"]
                 )
 
-    sizes = store(texts.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, node long"), "ngram-sizes")
+    sizes = store(texts.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, node long, sketch binary"), "ngram-sizes")
     keys = texts.select("body").mapInArrow(keyed, "key long, node long")
-    chains = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(chain_equal_keys, "a long, b long")
-    candidates = store(chains.distinct(), "ngram-candidates")
-    groups = connected_components(candidates)
+    pairs = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(pairs_of_equal_keys, "a long, b long, tested boolean")
+    pairs = store(pairs.distinct(), "ngram-pairs")
+    first = sizes.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    groups = connected_components(_similar_pairs(pairs, first, percent))
     groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-
-    first = sizes.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    members = store(first.join(groups, "node"), "ngram-members")
+    members = store(first.drop("sketch").join(groups, "node"), "ngram-members")
     links = store(_link_members(texts, members, n, percent), "ngram-links")
     linked = connected_components(links)
 
@@ -194,16 +223,49 @@ def set_id(grams: np.ndarray) -> np.uint64:
     return np.add.reduce(mix(grams + np.uint64(1)), dtype=np.uint64) + np.uint64(len(grams))
 
 
-def chain_equal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node with the next one of the same key; rows come sorted by key and node."""
+def pairs_of_equal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of nodes that share a key; rows come sorted by key and node.
+
+    Each node is paired with those that follow it, up to ``TESTED_GROUP``. A node
+    with that many followers is also linked to the next one without a test, so
+    that a larger group stays together.
+    """
     last = np.zeros((2, 0), dtype=np.int64)
     for batch in batches:
-        if not batch.num_rows:
-            continue
         rows = np.column_stack([last, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])])
-        same = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
-        yield pa.RecordBatch.from_arrays([pa.array(rows[1, :-1][same]), pa.array(rows[1, 1:][same])], names=["a", "b"])
-        last = rows[:, -1:]
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))] if rows.shape[1] else rows
+        key, node = rows
+        found, new = [], last.shape[1]  # pairs among the rows carried over are known
+        for step in range(1, TESTED_GROUP + 1):
+            at = np.flatnonzero(key[step:] == key[:-step])
+            if not len(at):
+                break
+            at = at[at + step >= new]
+            found.append(np.stack([node[at], node[at + step], np.ones(len(at), dtype=np.int64)]))
+            if step == TESTED_GROUP:
+                at = np.unique(np.concatenate([at + i for i in range(step)])) if len(at) else at
+                found.append(np.stack([node[at], node[at + 1], np.zeros(len(at), dtype=np.int64)]))
+        if found:
+            a, b, tested = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(tested == 1)], names=["a", "b", "tested"]
+            )
+        last = rows[:, -TESTED_GROUP:]
+
+
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their sketches do not rule out."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [c.to_pylist() for c in batch.columns[2:]]
+            keep = pa.array([may_be_similar(*row, percent) for row in zip(*columns)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([c.filter(keep) for c in batch.columns[:2]], names=["a", "b"])
+
+    sketches = lambda side: sets.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+    both = pairs.filter("tested").join(sketches("a"), "a").join(sketches("b"), "b")
+    tested = both.select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(test, "a long, b long")
+    return tested.unionByName(pairs.filter("not tested").select("a", "b"))
 
 
 def _link_members(texts: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
