@@ -43,7 +43,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the url rules for every page."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    listed = [F.struct(*[F.lit(v).alias(n) for n, v in zip(("host", "path", "verdict"), rule)]) for rule in URL_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*listed)))
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
