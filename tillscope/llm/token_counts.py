@@ -81,7 +81,7 @@ class PieceCounter:
         frequencies = [Counter(self.cut(text)) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*frequencies) - self.known.keys())
+        new = [part for part in set().union(*frequencies) if part not in self.known]
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             self.known.update(zip(part, self.count(part)))

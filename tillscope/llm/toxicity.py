@@ -9,6 +9,7 @@ weight, so the model also points at them.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: The model is fitted on at most this many labelled documents, picked by hash, and this much text.
-MOST_TRAINING_DOCUMENTS = 12_000
-MOST_TRAINING_BYTES = 48 << 20
+MOST_TRAINING_DOCUMENTS = 6_000
+MOST_TRAINING_BYTES = 20 << 20
 #: A sentence is named as offending from this probability on.
 OFFENDING = 0.5
 
@@ -65,7 +66,7 @@ class Scorer:
         if len(known) > REMEMBERED:
             known.clear()
         words = set(WORD.findall(text.lower()))
-        known.update((w, self.model.word_weight(w)) for w in words - known.keys())
+        known.update([(w, self.model.word_weight(w)) for w in words if w not in known])
         telling = {w for w in words if known[w]}
         if not telling:
             return float(-np.expm1(self.plain * max(1, len(SENTENCE.findall(text))))), []
@@ -75,8 +76,9 @@ class Scorer:
             if not found:
                 harmless += self.plain
                 continue
-            p = float(min(_sigmoid(self.model.base + sum(known[w] for w in sorted(found))), 1 - 1e-12))
-            harmless += float(np.log1p(-p))
+            odds = self.model.base + sum(known[w] for w in sorted(found))
+            p = min(1 / (1 + math.exp(-min(max(odds, -50.0), 50.0))), 1 - 1e-12)
+            harmless += math.log1p(-p)
             if p >= OFFENDING:
                 offending.append({"start": sentence.start(), "end": sentence.end(), "score": p})
         return float(-np.expm1(harmless)), offending
@@ -96,21 +98,18 @@ def fit_sentence_model(texts: list[str], toxic: list[int], steps: int = 400, dec
     labels = np.array(toxic, dtype=float)
     if not len(texts) or not labels.any():
         return SentenceModel(-12.0, {})
-    bags = [[set(WORD.findall(s.lower())) for s in SENTENCE.findall(text)] for text in texts]
-    used, used_toxic = Counter(), Counter()
-    for sentences, label in zip(bags, labels):
-        present = {f for w in set().union(*sentences) for f in features(w)}
-        used.update(present)
-        if label:
-            used_toxic.update(present)
+    present = lambda text: {f for w in set(WORD.findall(text.lower())) for f in features(w)}
+    used_toxic = Counter(f for text, label in zip(texts, toxic) if label for f in present(text))
+    often = {f for f, n in used_toxic.items() if n >= 2}
+    used = Counter(f for text in texts for f in present(text) & often)
     share = labels.mean()
-    index = {f: i for i, f in enumerate(sorted(f for f, n in used_toxic.items() if n >= 2 and n > 2 * share * used[f]))}
+    index = {f: i for i, f in enumerate(sorted(f for f in often if used_toxic[f] > 2 * share * used[f]))}
 
     plain = np.zeros(len(texts))  # sentences without a telling feature, per document
     owner, sentence_of, feature_of = [], [], []
-    for d, sentences in enumerate(bags):
-        for words in sentences:
-            telling = [index[f] for w in sorted(words) for f in features(w) if f in index]
+    for d, text in enumerate(texts):
+        for sentence in SENTENCE.findall(text):
+            telling = [index[f] for w in sorted(set(WORD.findall(sentence.lower()))) for f in features(w) if f in index]
             if telling:
                 sentence_of += [len(owner)] * len(telling)
                 feature_of += telling
