@@ -160,9 +160,9 @@ def _assembler(feature_cols: Sequence[str]) -> VectorAssembler:
 
 
 def score(model: RandomForestClassificationModel, features: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
-    """Class-1 probability and class for each customer."""
+    """Class-1 probability and class for each customer; 0 where the model has seen one class only."""
     out = model.transform(_assembler(feature_cols).transform(features))
-    prob = vector_to_array(F.col("probability"))[1]
+    prob = F.coalesce(F.get(vector_to_array(F.col("probability")), F.lit(1)), F.lit(0.0))
     return out.withColumn("churn_probability", prob).withColumn(
         "churn_prediction", (F.col("churn_probability") > 0.5).cast("int")
     ).drop("features", "rawPrediction", "probability", "prediction")

@@ -112,7 +112,6 @@ def fit_kmeans(
     max_iter: int = MAX_ITER,
     cols: Sequence[str] = Z_COLS,
     key: str = "customer_id",
-    refine_rounds: int = 50,
     parallel_starts: int = 4,
 ) -> KMeansFit:
     """K-means with several seeded starts; keeps the lowest within-cluster sum of squares.
@@ -142,7 +141,7 @@ def fit_kmeans(
     coords = [F.col(c) for c in cols]
     previous = [(i, [float(v) for v in c]) for i, c in enumerate(best_model.clusterCenters())]
     current = _group_means(data, coords, cols, previous)[0]
-    for _ in range(refine_rounds):
+    while True:
         following, changed = _group_means(data, coords, cols, current, previous)
         if changed == 0:
             break
@@ -485,7 +484,7 @@ def silhouette_estimate(
 
 
 def silhouette_sweep(
-    points: DataFrame, ks: Sequence[int] = range(2, 9), starts: int = 3, seed: int = SEED, per_cluster: int = 1000
+    points: DataFrame, ks: Sequence[int] = range(2, 9), starts: int = STARTS, seed: int = SEED, per_cluster: int = 1000
 ) -> DataFrame:
     """Within-cluster cost and estimated silhouette of k-means fits for each k."""
     rows = []
