@@ -6,8 +6,8 @@ transpose, computed in blocks. Two steps keep it sparse:
 - The n-grams of a document are dealt to numbered parts by hash. Two sets as
   similar as asked differ in a bounded number of n-grams, so with more parts than
   that, some part is equal in both. Only documents that share a part can be
-  linked. A parity sketch of each set drops the pairs that must differ in more
-  n-grams than their sizes allow; what remains forms candidate groups.
+  linked. A parity sketch of each set separates those that must differ in more
+  n-grams than their sizes allow; what stays together forms candidate groups.
 - Candidate groups are cut into blocks of bounded size. A task takes two blocks,
   multiplies their columns a slice at a time, accumulates the overlap counts and
   drops the pairs below the bound that their sizes set.
@@ -19,7 +19,7 @@ document that has any, not every pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,8 @@ from tillscope.llm.storage import store
 
 #: Documents and n-grams in a block at most (on average, blocks being dealt by hash).
 BLOCK_DOCUMENTS, BLOCK_NGRAMS = 256, 400_000
-#: Up to so many documents that share a part, every pair is tested by sketch; larger groups stay together untested.
-TESTED_GROUP = 64
+#: Up to so many different documents that share a part are told apart by sketch; larger groups stay together untested.
+TESTED_GROUP = 4096
 #: Columns multiplied at once.
 SLICE = 4096
 #: Parts beyond the largest possible difference, so that documents with few empty parts need not list those.
@@ -117,20 +117,6 @@ def parity_sketch(grams: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def may_be_similar(size_a: int, sketch_a: bytes, size_b: int, sketch_b: bytes, percent: int) -> bool:
-    """Whether two sets can reach the similarity: false only if they surely differ in too many n-grams.
-
-    Every bit that differs stands for at least one n-gram that only one set has.
-    A longer sketch is folded to the length of the shorter.
-    """
-    length = min(len(sketch_a), len(sketch_b))
-    folded = 0
-    for sketch in (sketch_a, sketch_b):
-        for start in range(0, len(sketch), length):
-            folded ^= int.from_bytes(sketch[start : start + length], "little")
-    return folded.bit_count() * (100 + percent) <= (100 - percent) * (size_a + size_b)
-
-
 def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one of its group of links, from a blocked incidence product."""
     count, sizes = len(sets), np.array([len(s) for s in sets], dtype=np.int64)
@@ -202,10 +188,10 @@ def similar_documents(
 
     sizes = store(texts.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, node long, sketch binary"), "ngram-sizes")
     keys = texts.select("body").mapInArrow(keyed, "key long, node long")
-    pairs = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(pairs_of_equal_keys, "a long, b long, tested boolean")
-    pairs = store(pairs.distinct(), "ngram-pairs")
+    sharing = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(groups_of_equal_keys, "group long, node long, head long")
+    sharing = store(sharing.distinct(), "ngram-sharing")
     first = sizes.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
-    groups = connected_components(_similar_pairs(pairs, first, percent))
+    groups = connected_components(_candidate_links(sharing, first.drop("doc_id"), percent))
     groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
     members = store(first.drop("sketch").join(groups, "node"), "ngram-members")
     links = store(_link_members(texts, members, n, percent), "ngram-links")
@@ -223,49 +209,86 @@ def set_id(grams: np.ndarray) -> np.uint64:
     return np.add.reduce(mix(grams + np.uint64(1)), dtype=np.uint64) + np.uint64(len(grams))
 
 
-def pairs_of_equal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes that share a key; rows come sorted by key and node.
+def groups_of_equal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of nodes that share a key; rows come sorted by key and node.
 
-    Each node is paired with those that follow it, up to ``TESTED_GROUP``. A node
-    with that many followers is also linked to the next one without a test, so
-    that a larger group stays together.
+    Near copies share many keys, mostly all of them the same ones. A group is
+    therefore numbered by its members, so that repetitions fall together. A group
+    of more than ``TESTED_GROUP`` nodes is never held at once: its nodes get the
+    first one as ``head``, which links them without a test.
     """
-    last = np.zeros((2, 0), dtype=np.int64)
-    for batch in batches:
-        rows = np.column_stack([last, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])])
-        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))] if rows.shape[1] else rows
-        key, node = rows
-        found, new = [], last.shape[1]  # pairs among the rows carried over are known
-        for step in range(1, TESTED_GROUP + 1):
-            at = np.flatnonzero(key[step:] == key[:-step])
-            if not len(at):
-                break
-            at = at[at + step >= new]
-            found.append(np.stack([node[at], node[at + step], np.ones(len(at), dtype=np.int64)]))
-            if step == TESTED_GROUP:
-                at = np.unique(np.concatenate([at + i for i in range(step)])) if len(at) else at
-                found.append(np.stack([node[at], node[at + 1], np.zeros(len(at), dtype=np.int64)]))
-        if found:
-            a, b, tested = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(tested == 1)], names=["a", "b", "tested"]
-            )
-        last = rows[:, -TESTED_GROUP:]
+    key = node = np.zeros(0, dtype=np.int64)
+    large = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            key, node = np.append(key, batch.column(0).to_numpy()), np.append(node, batch.column(1).to_numpy())
+        if not len(key):
+            continue
+        new = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]))
+        key, node = key[new], node[new]
+        end = len(key) if batch is None else int(np.searchsorted(key, key[-1]))  # the last key may go on
+        first = int(np.searchsorted(key[:end], large, side="right")) if large is not None else 0
+        if first:
+            yield _grouped(np.zeros(first - 1, dtype=np.int64), node[1:first], node[0])
+            large = None
+        starts = first + np.flatnonzero(np.append(True, key[first + 1 : end] != key[first : end - 1])) if first < end else np.zeros(0, dtype=int)
+        if len(starts):
+            counts = np.diff(np.append(starts, end))
+            number = np.add.reduceat(mix(node[:end].view(np.uint64)), starts, dtype=np.uint64) + counts.astype(np.uint64)
+            chosen = np.zeros(len(starts), dtype=bool)
+            chosen[np.unique(number, return_index=True)[1]] = True
+            chosen &= counts > 1
+            yield _grouped(np.repeat(number[chosen], counts[chosen]).view(np.int64), node[first:end][np.repeat(chosen, counts)])
+        key, node = key[end:], node[end:]
+        if len(node) > TESTED_GROUP:
+            yield _grouped(np.zeros(len(node) - 1, dtype=np.int64), node[1:], node[0])
+            large, key, node = key[0], key[:1], node[:1]
+
+
+def _grouped(group: np.ndarray, node: np.ndarray, head: int | None = None) -> pa.RecordBatch:
+    heads = pa.nulls(len(node), pa.int64()) if head is None else pa.array(np.full(len(node), head))
+    return pa.RecordBatch.from_arrays([pa.array(group), pa.array(node), heads], names=["group", "node", "head"])
+
+
+def joined_by_sketch(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each set the first one that it is joined to over pairs that may be similar.
+
+    Every bit that differs stands for at least one n-gram that only one set has,
+    so only pairs that surely differ in too many n-grams are apart. Longer
+    sketches are folded to the length of the shortest. A set is compared only
+    with those not yet reached, which in a family of near copies are few.
+    """
+    width = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, dtype=np.uint64).reshape(-1, width // 8), axis=0) for s in sketches])
+    roots, left = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(left):
+        root, left = left[0], left[1:]
+        reached = [root]
+        while reached and len(left):
+            one = reached.pop()
+            differ = np.bitwise_count(bits[left] ^ bits[one]).sum(axis=1, dtype=np.int64)
+            near = differ * (100 + percent) <= (100 - percent) * (sizes[left] + sizes[one])
+            roots[left[near]] = root
+            reached += left[near].tolist()
+            left = left[~near]
+    return roots
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that their sketches do not rule out."""
+def _candidate_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that hold all nodes together which share a key and may be similar."""
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [c.to_pylist() for c in batch.columns[2:]]
-            keep = pa.array([may_be_similar(*row, percent) for row in zip(*columns)], pa.bool_())
-            yield pa.RecordBatch.from_arrays([c.filter(keep) for c in batch.columns[:2]], names=["a", "b"])
-
-    sketches = lambda side: sets.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-    both = pairs.filter("tested").join(sketches("a"), "a").join(sketches("b"), "b")
-    tested = both.select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(test, "a long, b long")
-    return tested.unionByName(pairs.filter("not tested").select("a", "b"))
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        for _, members in groupby(rows, key=lambda r: r[0]):
+            _, nodes, sizes, sketches = zip(*members)
+            roots, node = joined_by_sketch(np.array(sizes), list(sketches), percent), np.array(nodes)
+            joined = np.flatnonzero(roots != np.arange(len(roots)))
+            if len(joined):
+                yield pa.RecordBatch.from_arrays([pa.array(node[roots[joined]]), pa.array(node[joined])], names=["a", "b"])
+
+    tested = groups.filter("head is null").join(sets, "node").select("group", "node", "size", "sketch")
+    tested = tested.repartition("group").sortWithinPartitions("group").mapInArrow(test, "a long, b long")
+    return tested.unionByName(groups.filter("head is not null").select(F.col("head").alias("a"), F.col("node").alias("b")))
 
 
 def _link_members(texts: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
