@@ -34,6 +34,8 @@ from tillscope.llm.storage import store
 BLOCK_DOCUMENTS, BLOCK_NGRAMS = 256, 400_000
 #: Up to so many different documents that share a part are told apart by sketch; larger groups stay together untested.
 TESTED_GROUP = 4096
+#: Up to so many candidates, below 100 MB, are sent to the texts; from there on texts and candidates meet by id.
+BROADCAST_MEMBERS = 2_000_000
 #: Columns multiplied at once.
 SLICE = 4096
 #: Parts beyond the largest possible difference, so that documents with few empty parts need not list those.
@@ -303,6 +305,8 @@ def _link_members(texts: DataFrame, members: DataFrame, n: int, percent: int) ->
             sets = [ngram_set(body.as_py(), n).tobytes() for body in batch.column(3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())], names=["component", "node", "blocks", "grams"])
 
+    if members.count() <= BROADCAST_MEMBERS:
+        placed = F.broadcast(placed)
     sets = (
         texts.join(placed, "doc_id")
         .select("component", "node", "blocks", "body")
