@@ -99,3 +99,24 @@ def test_saved_forest_gives_the_same_scores(spark):
     importance = batch.feature_importance(spark, tables, model_dir=f"{out}/churn_model").collect()
     assert [r["feature"] for r in importance] == [r["feature"] for r in spark.read.parquet(f"{out}/importance").orderBy(F.desc("importance"), "feature").collect()]
     assert metrics["test_rows"] > 0
+
+
+def test_forest_does_not_depend_on_the_number_of_shuffle_partitions(spark):
+    columns = [(F.col("customer_id") * step % 97).cast("double").alias(c) for step, c in enumerate(churn.CHURN_FEATURES, start=3)]
+    features = spark.range(400).withColumnRenamed("id", "customer_id").select("customer_id", *columns, (F.col("customer_id") % 97 > 40).cast("int").alias("churn"))
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("8", "5"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            fitted = churn.train_churn_model(features, trees=5, max_depth=6)
+            found.append(sorted((r["customer_id"], r["churn_probability"]) for r in fitted.test_scored.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
+def test_churn_model_without_customers(spark):
+    columns = ", ".join(f"{c} double" for c in [*churn.CHURN_FEATURES, "recency", "frequency", "monetary"])
+    features = spark.createDataFrame([], f"customer_id bigint, {columns}, churn int")
+    fitted = churn.train_churn_model(features)
+    assert churn.churn_predictions(fitted, features).count() == churn.feature_importance(fitted).count() == 0

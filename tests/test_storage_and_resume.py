@@ -91,6 +91,22 @@ def test_feed_ingest_resumes_without_duplicates(spark):
     assert store.rejects(spark).count() == 4
 
 
+def test_feed_without_rows_or_rejects(spark):
+    feed = feed_frame(spark)
+    store = feed_ops.FeedIngest(scratch_path(spark, "feed-empty"))
+    assert store.run(feed.limit(0)) == [] and store.lines(spark).count() == store.rejects(spark).count() == 0
+    store.run(feed.filter("batch_id = 1"))
+    assert store.lines(spark).count() == 2 and store.rejects(spark).count() == 0
+
+
+def test_customer_numbers_must_be_whole(spark):
+    texts = ["13000", "13000.", "13000.00", "13000.00000000001", "1" * 29, "1e4", ""]
+    rows = [(1, n, f"9,10001,MUG,1,2024-01-03 10:00:00,1.00,{t},Spain", dt.datetime(2024, 1, 4)) for n, t in enumerate(texts)]
+    feed = spark.createDataFrame(rows, "batch_id bigint, line_no bigint, record string, received_at timestamp_ntz")
+    kept = {r["line_no"]: r["customer_id"] for r in feed_ops.feed_lines(feed).collect()}
+    assert kept == {0: 13000, 1: 13000, 2: 13000, 6: None}
+
+
 def test_refresh_resumes_at_first_unfinished_stage(spark):
     tables = data_dir("sf0.001")
     job = Refresh(spark, tables, scratch_path(spark, f"refresh-{uuid.uuid4().hex[:6]}"))
@@ -101,5 +117,9 @@ def test_refresh_resumes_at_first_unfinished_stage(spark):
     assert counts["importance"] == 6
     assert counts["transactions"] == inputs.clean_lines(spark, tables).count()
     assert counts["rfm"] == counts["segments"] == counts["predictions"]
-    assert job.run() == []
+    assert job.read("quality").first()["final_rows"] == counts["transactions"]
+    assert job.read("churn_report").count() == 1 and job.read("segment_profile").count() > 0
+    assert job.first_unfinished() == len(STEPS)
+    assert job.run(stop_after=1) == ["cleaning"]  # a new run, although older tables exist
+    assert job.first_unfinished() == 1
     assert job.read("retention").filter(F.col("0") != 100.0).count() == 0

@@ -39,6 +39,8 @@ FEATURES_PER_SPLIT = "2"
 MAX_BINS = 256
 # Memory per executor for node statistics: more nodes split per pass over the data.
 NODE_STATS_MB = 1024
+# Training customers in a partition, about.
+TRAINING_ROWS = 100_000
 SWEEP_DAYS = (30, 60, 90, 120, 150, 180)
 
 
@@ -149,7 +151,7 @@ def stratified_split(
 class ChurnModel:
     """A fitted churn forest with the tables it produced."""
 
-    model: RandomForestClassificationModel
+    model: RandomForestClassificationModel | None  # None when there was no customer to learn from
     feature_cols: list[str]
     split: DataFrame
     test_scored: DataFrame
@@ -159,8 +161,10 @@ def _assembler(feature_cols: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(feature_cols), outputCol="features")
 
 
-def score(model: RandomForestClassificationModel, features: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
+def score(model: RandomForestClassificationModel | None, features: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     """Class-1 probability and class for each customer; 0 where the model has seen one class only."""
+    if model is None:
+        return features.withColumn("churn_probability", F.lit(0.0)).withColumn("churn_prediction", F.lit(0))
     out = model.transform(_assembler(feature_cols).transform(features))
     prob = F.coalesce(F.get(vector_to_array(F.col("probability")), F.lit(1)), F.lit(0.0))
     return out.withColumn("churn_probability", prob).withColumn(
@@ -183,12 +187,16 @@ def train_churn_model(
     The customer table is materialized once and the forest trains across
     executors on it; only the model reaches the driver. Node ids are cached
     (and checkpointed every ten levels) so deep trees do not replay the
-    whole tree for every row at each level.
+    whole tree for every row at each level. Bootstrap samples depend on the
+    partitions and their order, so both follow from the customers alone: the
+    same seed gives the same forest on any cluster.
     """
     feats = materialize(features)
     split = materialize(stratified_split(feats, test_fraction, seed))
     labelled = feats.join(split.select("customer_id", "split"), "customer_id")
+    rows = split.filter(F.col("split") == "train").count()
     train = _assembler(feature_cols).transform(labelled.filter(F.col("split") == "train"))
+    train = train.repartition(max(8, -(-rows // TRAINING_ROWS)), "customer_id").sortWithinPartitions("customer_id")
     forest = RandomForestClassifier(
         labelCol="churn",
         featuresCol="features",
@@ -205,7 +213,7 @@ def train_churn_model(
         checkpointInterval=10,
         maxMemoryInMB=NODE_STATS_MB,
     )
-    model = forest.fit(train)
+    model = forest.fit(train) if rows else None
     test_scored = score(model, labelled.filter(F.col("split") == "test"), feature_cols)
     return ChurnModel(model=model, feature_cols=list(feature_cols), split=split, test_scored=test_scored)
 
@@ -263,7 +271,7 @@ def churn_predictions(fitted: ChurnModel, features: DataFrame) -> DataFrame:
 
 def feature_importance(fitted: ChurnModel) -> DataFrame:
     """Impurity importance of each feature, largest first."""
-    weights = fitted.model.featureImportances.toArray().tolist()
+    weights = fitted.model.featureImportances.toArray().tolist() if fitted.model else []
     spark = fitted.split.sparkSession
     rows = list(zip(fitted.feature_cols, [float(w) for w in weights]))
     return spark.createDataFrame(rows, "feature string, importance double").orderBy(

@@ -16,6 +16,7 @@ from tillscope.functions.money import money_sum, money_sum_exact
 from tillscope.functions.timestamps import month_start
 
 TOP_COUNTRIES = 10
+HOUR_US = 3_600_000_000
 
 
 def overview_kpis(clean: DataFrame) -> DataFrame:
@@ -116,16 +117,16 @@ def reorder_intervals(clean: DataFrame) -> DataFrame:
 
 def late_arrivals(loaded: DataFrame, late_hours: int = 72, very_late_days: int = 30) -> DataFrame:
     """How late lines arrive, per invoice month, over all dated loaded lines."""
-    delay = F.timestamp_diff("SECOND", F.col("invoice_ts"), F.col("ingest_ts"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("invoice_ts"), F.col("ingest_ts"))
     return (
         loaded.filter(F.col("invoice_ts").isNotNull())
-        .select(month_start(F.col("invoice_ts")).alias("month"), delay.alias("delay_s"))
+        .select(month_start(F.col("invoice_ts")).alias("month"), delay.alias("delay_us"))
         .groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("delay_s") > late_hours * 3600).alias("late_lines"),
-            F.count_if(F.col("delay_s") > very_late_days * 86400).alias("very_late_lines"),
-            F.floor(F.max("delay_s") / 86400).cast("bigint").alias("max_delay_days"),
+            F.count_if(F.col("delay_us") > late_hours * HOUR_US).alias("late_lines"),
+            F.count_if(F.col("delay_us") > very_late_days * 24 * HOUR_US).alias("very_late_lines"),
+            F.floor(F.max("delay_us") / (24 * HOUR_US)).cast("bigint").alias("max_delay_days"),
         )
     )
 

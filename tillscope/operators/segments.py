@@ -396,6 +396,10 @@ def silhouette(points: DataFrame, cluster_col: str = "cluster", cols: Sequence[s
     )
 
 
+#: Customers whose distances to the sample are held at once.
+DISTANCE_ROWS = 256
+
+
 def _sample_distance_sums(sample: pd.DataFrame):
     """Per point and sampled cluster: distance sums to the (bounded) reference sample."""
     ref = sample[["v0", "v1", "v2"]].to_numpy(dtype=float)
@@ -404,7 +408,7 @@ def _sample_distance_sums(sample: pd.DataFrame):
     clusters = np.unique(ref_cluster)
 
     def run(batches):
-        for pdf in batches:
+        for pdf in (batch[i : i + DISTANCE_ROWS] for batch in batches for i in range(0, len(batch), DISTANCE_ROWS)):
             q = pdf[["v0", "v1", "v2"]].to_numpy(dtype=float)
             qid = pdf["customer_id"].to_numpy()
             d = np.sqrt(((q[:, None, :] - ref[None, :, :]) ** 2).sum(axis=2))

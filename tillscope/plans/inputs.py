@@ -43,8 +43,8 @@ def scored_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The churn feature table, materialized."""
-    clean = materialize(clean_lines(spark, tables_dir))
+    """The churn feature table, materialized; both of its aggregates scan only the columns they need."""
+    clean = clean_lines(spark, tables_dir)
     rfm = rfm_scores(rfm_metrics(clean), materialized=True)
     return materialize(churn_features(rfm, purchase_stats(clean)))
 

@@ -8,27 +8,34 @@ Stages and the tables they write:
 4. churn modelling -> ``predictions`` and ``importance`` (reads ``transactions`` and ``rfm``; one fit writes both)
 5. cohort retention -> ``retention`` (reads ``transactions``)
 
-Each table is replaced whole or not at all. A rerun finds the first step
-whose tables are missing or incomplete and runs it and every later step, so
-later tables always derive from the earlier ones on disk.
+Cleaning, segmentation and churn modelling also write their reports: ``quality``,
+``segment_profile`` and ``churn_report``.
+
+Each table is replaced whole or not at all. A run marks the steps it has finished
+under ``_runs``. After a stop, the next run goes on with the first step that is
+not marked or whose tables are missing; after a finished run, all steps start
+anew. So all tables derive from the same input, also where older ones exist.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import churn, cohorts, segments
+from tillscope.operators.cleaning import data_quality_report
 from tillscope.operators.rfm import rfm_metrics, rfm_scores
 from tillscope.plans import inputs
 from tillscope.session import materialize, scratch_path
-from tillscope.sources.stage_tables import is_complete, read_stage_table, write_stage_table
+from tillscope.sources.stage_tables import is_complete, list_dirs, make_dir, read_stage_table, write_stage_table
 
 STAGE_TABLES = ["transactions", "rfm", "segments", "predictions", "importance", "retention"]
 STEPS = [
-    ("cleaning", ["transactions"]),
+    ("cleaning", ["transactions", "quality"]),
     ("scoring", ["rfm"]),
-    ("segmentation", ["segments"]),
-    ("churn", ["predictions", "importance"]),
+    ("segmentation", ["segments", "segment_profile"]),
+    ("churn", ["predictions", "importance", "churn_report"]),
     ("retention", ["retention"]),
 ]
 
@@ -48,14 +55,17 @@ class Refresh:
         return read_stage_table(self.spark, self.path(table))
 
     def first_unfinished(self) -> int:
-        """Index of the first step with a missing or incomplete table (len(STEPS) when all are done)."""
-        for i, (_, tables) in enumerate(STEPS):
-            if not all(is_complete(self.spark, self.path(t)) for t in tables):
+        """Index of the first step that the latest run has not finished (len(STEPS) when it has finished all)."""
+        runs = list_dirs(self.spark, self.path("_runs"))
+        done = list_dirs(self.spark, self.path(f"_runs/{max(runs)}")) if runs else []
+        for i, (name, tables) in enumerate(STEPS):
+            if name not in done or not all(is_complete(self.spark, self.path(t)) for t in tables):
                 return i
         return len(STEPS)
 
     def cleaning(self) -> None:
         write_stage_table(inputs.clean_lines(self.spark, self.tables_dir), self.path("transactions"))
+        write_stage_table(data_quality_report(inputs.loaded_lines(self.spark, self.tables_dir)), self.path("quality"))
 
     def scoring(self) -> None:
         write_stage_table(rfm_scores(rfm_metrics(self.read("transactions")), materialized=True), self.path("rfm"))
@@ -63,26 +73,32 @@ class Refresh:
     def segmentation(self) -> None:
         rfm = self.read("rfm")
         fit = segments.fit_kmeans(materialize(segments.standardize(rfm)))
-        write_stage_table(segments.customer_segments(rfm, fit), self.path("segments"))
+        labelled = write_stage_table(segments.customer_segments(rfm, fit), self.path("segments"))
+        write_stage_table(segments.segment_profile(labelled), self.path("segment_profile"))
 
     def churn(self) -> None:
         features = materialize(churn.churn_features(self.read("rfm"), churn.purchase_stats(self.read("transactions"))))
         fitted = churn.train_churn_model(features)
         write_stage_table(churn.churn_predictions(fitted, features), self.path("predictions"))
         write_stage_table(churn.feature_importance(fitted), self.path("importance"))
+        write_stage_table(churn.training_metrics(fitted), self.path("churn_report"))
 
     def retention(self) -> None:
         counts = materialize(cohorts.cohort_retention(cohorts.cohort_counts(self.read("transactions"))))
         write_stage_table(cohorts.retention_matrix(counts), self.path("retention"))
 
     def run(self, stop_after: int | None = None) -> list[str]:
-        """Run from the first unfinished step; ``stop_after`` ends after that many steps. Returns steps run."""
-        ran = []
-        for i in range(self.first_unfinished(), len(STEPS)):
+        """Go on with a stopped run or start a new one; ``stop_after`` ends after that many steps. Returns steps run."""
+        ran, first, run = [], self.first_unfinished() % len(STEPS), self.path(f"_runs/{time.time_ns():020d}")
+        make_dir(self.spark, run)
+        for name, _ in STEPS[:first]:
+            make_dir(self.spark, f"{run}/{name}")
+        for i in range(first, len(STEPS)):
             if stop_after is not None and len(ran) >= stop_after:
                 break
             name, _ = STEPS[i]
             getattr(self, name)()
+            make_dir(self.spark, f"{run}/{name}")
             ran.append(name)
         return ran
 

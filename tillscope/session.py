@@ -20,13 +20,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillscope") -> SparkSession:
-    """Create (or reuse) a session configured for these jobs."""
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "tillscope") -> SparkSession:
+    """Create (or reuse) a session configured for these jobs.
+
+    Master and shuffle partitions stay as ``spark-submit`` or the cluster's
+    settings have them, unless given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

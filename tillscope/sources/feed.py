@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.timestamps import parse_invoice_time
+from tillscope.schema import RAW_FEED
 from tillscope.session import materialize
 from tillscope.sources.stage_tables import path_exists
 
@@ -40,6 +41,8 @@ RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
 FIELD_PATTERN = rf",({_FIELD})"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
+# The same with a whole value: nothing but zeros after the point.
+WHOLE_PATTERN = r"^[+-]?(?:[0-9]+(?:\.0*)?|\.0+)$"
 
 KEPT_COLUMNS = [
     "batch_id",
@@ -66,6 +69,11 @@ def _blank_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def _whole_number(text: Column) -> Column:
+    """Value of a text with a whole number; null where it does not fit a bigint."""
+    return text.try_cast("decimal(38,0)").try_cast("bigint")
+
+
 def distinct_records(feed: DataFrame) -> DataFrame:
     """One row per (batch_id, line_no): the earliest delivery's text and arrival."""
     return feed.groupBy("batch_id", "line_no").agg(
@@ -88,8 +96,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     f = F.col("_f")
     quantity, price, customer = f[3], f[5], f[6]
     customer_ok = (customer == "") | (
-        customer.rlike(NUMBER_PATTERN)
-        & (customer.try_cast("decimal(38,10)") == F.floor(customer.try_cast("decimal(38,10)")))
+        customer.rlike(WHOLE_PATTERN) & _whole_number(customer).isNotNull()
     )
     reason = (
         F.when(f.isNull(), F.lit("field_count"))
@@ -117,7 +124,7 @@ def typed_fields(classified: DataFrame) -> DataFrame:
         f[3].try_cast("bigint").alias("quantity"),
         parse_invoice_time(f[4]).alias("invoice_ts"),
         f[5].try_cast("double").alias("unit_price"),
-        _blank_to_null(f[6]).try_cast("decimal(38,10)").try_cast("bigint").alias("customer_id"),
+        _whole_number(_blank_to_null(f[6])).alias("customer_id"),
         _blank_to_null(f[7]).alias("country"),
     )
 
@@ -226,7 +233,7 @@ class FeedIngest:
         if not path_exists(spark, self.lines_path) or not path_exists(spark, self.commits_path):
             return None
         committed = spark.read.parquet(self.commits_path).select("batch_id").distinct()
-        stored = spark.read.parquet(self.lines_path).select("batch_id", "record_sha")
+        stored = spark.read.schema("record_sha string, batch_id bigint").parquet(self.lines_path)
         return (
             stored.join(committed, "batch_id", "left_semi")
             .groupBy("record_sha")
@@ -275,16 +282,20 @@ class FeedIngest:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The line store: kept lines of all committed batches."""
+        none = feed_lines(spark.createDataFrame([], RAW_FEED))
+        if not path_exists(spark, self.commits_path):
+            return none
         committed = spark.read.parquet(self.commits_path).select("batch_id").distinct()
-        stored = spark.read.parquet(self.lines_path)
+        stored = spark.read.schema(none.schema).parquet(self.lines_path)
         return stored.join(committed, "batch_id", "left_semi").select(*KEPT_COLUMNS)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         """The quarantine of rejected records of committed batches."""
-        if not path_exists(spark, self.rejects_path):
-            return spark.createDataFrame([], "batch_id bigint, line_no bigint, record string, reason string")
+        schema = "batch_id bigint, line_no bigint, record string, reason string"
+        if not path_exists(spark, self.commits_path):
+            return spark.createDataFrame([], schema)
         committed = spark.read.parquet(self.commits_path).select("batch_id").distinct()
-        stored = spark.read.parquet(self.rejects_path)
+        stored = spark.read.schema(schema).parquet(self.rejects_path)
         return stored.join(committed, "batch_id", "left_semi").select(
             "batch_id", "line_no", "record", "reason"
         )

@@ -43,6 +43,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path``, which may exist."""
+    fs, p = _filesystem(spark, path)
+    fs.mkdirs(p)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the table at ``path`` was committed by a finished job."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
