@@ -10,7 +10,8 @@ transpose, computed in blocks. Two steps keep it sparse:
   n-grams than their sizes allow; what stays together forms candidate groups.
 - Candidate groups are cut into blocks of bounded size. A task takes two blocks,
   multiplies their columns a slice at a time, accumulates the overlap counts and
-  drops the pairs below the bound that their sizes set.
+  drops the pairs below the bound that their sizes set. Blocks that one pivot
+  block has already linked into one group are not multiplied with each other.
 
 Equal sets count as one node throughout, and a task returns one link for each
 document that has any, not every pair.
@@ -23,7 +24,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.components import connected_components
@@ -196,8 +197,7 @@ def similar_documents(
     groups = connected_components(_candidate_links(sharing, first.drop("doc_id"), percent))
     groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
     members = store(first.drop("sketch").join(groups, "node"), "ngram-members")
-    links = store(_link_members(texts, members, n, percent), "ngram-links")
-    linked = connected_components(links)
+    linked = _linked_members(texts, members, n, percent)
 
     labelled = sizes.join(linked, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("label")
@@ -293,27 +293,58 @@ def _candidate_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return tested.unionByName(groups.filter("head is not null").select(F.col("head").alias("a"), F.col("node").alias("b")))
 
 
-def _link_members(texts: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links within the candidate groups: ``a, b``, at most one for each node and pair of blocks."""
-    blocks = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("blocks")
-    )
-    placed = members.join(blocks, "component").select("doc_id", "node", "component", "blocks")
+def _blocks(rows: Column | None = None) -> Column:
+    """Blocks that the rows of a group need, all rows or those that a condition picks."""
+    rows = F.lit(True) if rows is None else rows
+    documents, grams = F.count_if(rows) / BLOCK_DOCUMENTS, F.sum(F.when(rows, F.col("size")).otherwise(0)) / BLOCK_NGRAMS
+    return F.greatest(F.ceil(documents), F.ceil(grams)).cast("int")
+
+
+def _linked_members(texts: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Groups of links within the candidate groups: ``node, component``.
+
+    One block of each candidate group is multiplied with all others first. In a
+    family of near copies that links nearly every document to the same group.
+    Only documents outside the largest group found are then multiplied with all
+    blocks, so the work grows with the family's size, not with its square.
+    """
+    few = members.count() <= BROADCAST_MEMBERS
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1))).cast("int")
+    placed = members.join(members.groupBy("component").agg(_blocks().alias("blocks")), "component")
+    placed = placed.withColumn("own", own(F.col("blocks"))).withColumn("pivots", F.lit(1))
+    links = store(_multiplied(texts, placed, few, n, percent), "ngram-links")
+    linked = connected_components(links)
+
+    roots = placed.filter("blocks > 1").drop("blocks", "own", "pivots").join(linked.withColumnRenamed("component", "root"), "node", "left")
+    roots = store(roots.withColumn("root", F.coalesce("root", "node")), "ngram-roots")
+    largest = roots.groupBy("component", "root").count().groupBy("component").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    roots = roots.join(largest, "component").withColumn("apart", F.col("root") != F.col("largest"))
+    counts = roots.groupBy("component").agg(_blocks(F.col("apart")).alias("pivots"), _blocks(~F.col("apart")).alias("others")).filter("pivots > 0")
+    placed = roots.join(counts, "component").withColumn("blocks", F.col("pivots") + F.col("others"))
+    placed = placed.withColumn("own", F.when(F.col("apart"), own(F.col("pivots"))).otherwise(F.col("pivots") + own(F.col("others"))))
+    placed = store(placed.select(*members.columns, "blocks", "own", "pivots"), "ngram-apart")
+    if placed.isEmpty():
+        return linked
+    return connected_components(links.unionByName(store(_multiplied(texts, placed, few, n, percent), "ngram-links")))
+
+
+def _multiplied(texts: DataFrame, placed: DataFrame, few: bool, n: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between the first ``pivots`` blocks of each group and all its blocks, at most one for each node and pair of blocks."""
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(body.as_py(), n).tobytes() for body in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())], names=["component", "node", "blocks", "grams"])
+            sets = [ngram_set(body.as_py(), n).tobytes() for body in batch.column(5)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sets, pa.binary())], names=[*place, "grams"])
 
-    if members.count() <= BROADCAST_MEMBERS:
-        placed = F.broadcast(placed)
+    place = ["component", "node", "blocks", "own", "pivots"]
+    placed = placed.select("doc_id", *place)
     sets = (
-        texts.join(placed, "doc_id")
-        .select("component", "node", "blocks", "body")
-        .mapInArrow(read_sets, "component long, node long, blocks int, grams binary")
+        texts.join(F.broadcast(placed) if few else placed, "doc_id")
+        .select(*place, "body")
+        .mapInArrow(read_sets, "component long, node long, blocks int, own int, pivots int, grams binary")
     )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    partners = F.when(F.col("own") < F.col("pivots"), F.col("blocks")).otherwise(F.col("pivots"))
+    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).filter("own != other or blocks = 1")
     pairs = pairs.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "grams")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
