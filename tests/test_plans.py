@@ -19,6 +19,14 @@ def test_scan_prunes_columns_and_pushes_row_rules(spark):
     assert "GreaterThan(quantity,0)" in scan and "IsNotNull(customer_id)" in scan
 
 
+def test_reports_read_the_lines_once_and_copy_only_invoices(spark):
+    clean = inputs.clean_lines(spark, data_dir("sf0.01"))
+    assert "invoice_lines" not in physical(cohorts.monthly_revenue(clean))  # from the materialized months
+    for report in (reports.overview_kpis(clean), reports.monthly_kpis(clean)):
+        below = physical(report).split("Expand", 1)[1]
+        assert "invoice_no" in below.split("HashAggregate", 1)[1].splitlines()[0]
+
+
 def test_scores_use_no_python(spark):
     df = batch.rfm_table(spark, data_dir("sf0.01"))
     plan = physical(batch.rfm_code_counts(spark, data_dir("sf0.01")))

@@ -32,6 +32,17 @@ def test_stage_table_round_trips(spark):
         assert same(again, few) and same(read_stage_table(spark, path, clean.schema, fmt), few)
 
 
+def test_readers_keep_a_table_while_it_is_replaced(spark):
+    path = scratch_path(spark, "replaced")
+    before = write_stage_table(spark.range(3), path)
+    spark.range(9).write.parquet(f"{path}/version-000000002-unfinished")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-000000002-unfinished/_SUCCESS")
+    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, False)
+    assert read_stage_table(spark, path).count() == 3
+    assert write_stage_table(spark.range(5), path).count() == read_stage_table(spark, path).count() == 5
+    assert before.count() == 3
+
+
 def test_missing_stage_table_fails(spark):
     missing = scratch_path(spark, "absent")
     try:

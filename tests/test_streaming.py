@@ -85,7 +85,7 @@ def test_watermark_drops_lines_for_closed_hours(spark):
     for i, rows in enumerate(files):
         land(spark, landing, rows, i)
         time.sleep(1.1)
-    jobs.hourly_revenue_watermarked(jobs.line_stream(spark, landing), f"{run}/out")
+    jobs.hourly_revenue_watermarked(jobs.line_stream(spark, landing, files_per_trigger=1), f"{run}/out")
     rows = jobs.hourly_windows(spark, f"{run}/out").collect()
     starts = [r["window_start"] for r in rows]
     assert len(starts) == len(set(starts))

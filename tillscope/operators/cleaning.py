@@ -153,18 +153,25 @@ def data_quality_report(
 ) -> DataFrame:
     """One row summarizing cleaning: row counts, time range, customers and countries.
 
-    A single aggregate over the tagged lines; the clean-line figures are
-    conditional aggregates over the lines with no rejection reason.
+    Kept lines are counted per customer and country first, removed ones
+    together, so the two distinct counts copy those few rows and not every line.
     """
     tagged = tag_rejections(loaded, min_lines, broadcast_limit)
     kept = F.col("reason").isNull()
-    return tagged.agg(
-        F.count(F.lit(1)).alias("original_rows"),
-        F.count_if(kept).alias("final_rows"),
-        F.min(F.when(kept, F.col("invoice_ts"))).alias("first_ts"),
-        F.max(F.when(kept, F.col("invoice_ts"))).alias("last_ts"),
-        F.count_distinct(F.when(kept, F.col("customer_id"))).alias("customers"),
-        F.count_distinct(F.when(kept, F.col("country"))).alias("countries"),
+    counted = tagged.groupBy(
+        kept.alias("_kept"), *[F.when(kept, F.col(c)).alias(c) for c in ("customer_id", "country")]
+    ).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.min(F.when(kept, F.col("invoice_ts"))).alias("_first"),
+        F.max(F.when(kept, F.col("invoice_ts"))).alias("_last"),
+    )
+    return counted.agg(
+        F.coalesce(F.sum("_lines"), F.lit(0)).alias("original_rows"),
+        F.coalesce(F.sum(F.when(F.col("_kept"), F.col("_lines"))), F.lit(0)).alias("final_rows"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("country").alias("countries"),
     ).select(
         "original_rows",
         (F.col("original_rows") - F.col("final_rows")).alias("removed_rows"),

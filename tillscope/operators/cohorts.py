@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.money import money_sum_exact
 from tillscope.functions.timestamps import month_start, month_text, months_apart
+from tillscope.session import materialize
 
 
 def customer_months(clean: DataFrame) -> DataFrame:
@@ -112,6 +113,15 @@ def month_spine(months: DataFrame, month_col: str = "month") -> DataFrame:
     )
 
 
+def with_every_month(per_month: DataFrame) -> DataFrame:
+    """``per_month`` with a row for every month of its range, nulls in those that it lacks.
+
+    Its few rows are materialized, so that the lines behind them are read once.
+    """
+    per_month = materialize(per_month)
+    return month_spine(per_month).join(per_month, "month", "left")
+
+
 def monthly_active_customers(clean: DataFrame) -> DataFrame:
     """Active and newly acquired customers in every month of the dated range."""
     months = with_cohort(customer_months(clean).select("customer_id", "month"))
@@ -119,8 +129,7 @@ def monthly_active_customers(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_customers"),
         F.count_if(F.col("period") == 0).alias("new_customers"),
     )
-    spine = month_spine(per_month)
-    return spine.join(per_month, "month", "left").select(
+    return with_every_month(per_month).select(
         "month",
         F.coalesce(F.col("active_customers"), F.lit(0)).cast("bigint").alias("active_customers"),
         F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers"),
@@ -147,8 +156,7 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
         .groupBy(month_start(F.col("invoice_ts")).alias("month"))
         .agg(money_sum_exact(F.col("total_price")).alias("revenue"))
     )
-    spine = month_spine(per_month)
-    return spine.join(per_month, "month", "left").select(
+    return with_every_month(per_month).select(
         "month", F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue")
     )
 

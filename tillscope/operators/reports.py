@@ -20,15 +20,23 @@ HOUR_US = 3_600_000_000
 
 
 def overview_kpis(clean: DataFrame) -> DataFrame:
-    """One row: customers, revenue, mean invoice value, first and last date."""
+    """One row: customers, revenue, mean invoice value, first and last date.
+
+    Lines are summed per invoice first: two distinct counts copy every row they see.
+    """
+    invoices = clean.groupBy("customer_id", "invoice_no").agg(
+        money_sum_exact(F.col("total_price")).alias("_total"),
+        F.min("invoice_ts").alias("_first"),
+        F.max("invoice_ts").alias("_last"),
+    )
     numbered = F.col("invoice_no").isNotNull()
-    return clean.agg(
+    return invoices.agg(
         F.count_distinct("customer_id").alias("customers"),
-        money_sum_exact(F.col("total_price")).alias("_revenue"),
-        money_sum_exact(F.when(numbered, F.col("total_price"))).alias("_numbered_revenue"),
+        F.sum("_total").alias("_revenue"),
+        F.sum(F.when(numbered, F.col("_total"))).alias("_numbered_revenue"),
         F.count_distinct("invoice_no").alias("_invoices"),
-        F.min("invoice_ts").alias("_first"),
-        F.max("invoice_ts").alias("_last"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
     ).select(
         "customers",
         F.col("_revenue").cast("double").alias("revenue"),
@@ -66,15 +74,19 @@ def invoice_totals(clean: DataFrame) -> DataFrame:
 def monthly_kpis(clean: DataFrame) -> DataFrame:
     """Per month with dated lines: revenue, invoices, customers, lines, mean invoice."""
     numbered = F.col("invoice_no").isNotNull()
-    return (
+    invoices = (
         clean.filter(F.col("invoice_ts").isNotNull())
-        .groupBy(month_start(F.col("invoice_ts")).alias("month"))
+        .groupBy(month_start(F.col("invoice_ts")).alias("month"), "customer_id", "invoice_no")
+        .agg(money_sum_exact(F.col("total_price")).alias("_total"), F.count(F.lit(1)).alias("_lines"))
+    )
+    return (
+        invoices.groupBy("month")
         .agg(
-            money_sum_exact(F.col("total_price")).alias("_revenue"),
-            money_sum_exact(F.when(numbered, F.col("total_price"))).alias("_numbered_revenue"),
+            F.sum("_total").alias("_revenue"),
+            F.sum(F.when(numbered, F.col("_total"))).alias("_numbered_revenue"),
             F.count_distinct("invoice_no").alias("invoices"),
             F.count_distinct("customer_id").alias("customers"),
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("_lines").alias("lines"),
         )
         .select(
             "month",

@@ -1,15 +1,14 @@
 """Reading and writing stage tables.
 
-A stage table is a folder written by one Spark job. Writes go to a new
-sibling folder first; only when that job has committed (Spark's ``_SUCCESS``
-marker is present) is the new folder swapped into place, so a reader sees the
-old table or the new one, whole, never a half-written one. A folder without
-the marker counts as missing, which is how an interrupted run knows where to
-resume.
-
-The replaced version is not deleted: it stays beside the table as
-``<table>.replaced-<id>`` for the storage's own retention rules, since this
-code removes nothing it did not write in the same run.
+A stage table is a folder with one subfolder for each version of the table. A
+version counts once the Spark job that writes it has committed (its ``_SUCCESS``
+marker is present), and readers take the latest one that counts. So they see the
+old table or the new one, whole, also while it is being replaced, and nothing is
+ever moved. A table without such a version counts as missing, which is how an
+interrupted run knows where to resume.
+
+Older versions are not deleted, so that running readers can finish; they are left
+to the storage's own retention rules.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
+VERSION = "version-"
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -49,64 +49,75 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when a finished job wrote ``folder``."""
+    return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Version folders of the table at ``path``, latest first, finished or not."""
+    return sorted((name for name in list_dirs(spark, path) if name.startswith(VERSION)), reverse=True)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest finished version of the table at ``path``."""
+    folders = (f"{path.rstrip('/')}/{name}" for name in _versions(spark, path))
+    return next((folder for folder in folders if is_committed(spark, folder)), None)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when the table at ``path`` was committed by a finished job."""
-    return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    """True when the table at ``path`` has a finished version."""
+    return current_version(spark, path) is not None
 
 
 def write_stage_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df``, whole or not at all; return the written table.
 
     ``fmt`` is ``parquet`` or ``csv`` (headed). The returned DataFrame reads
-    the committed files, so later steps do not recompute ``df``.
+    the files of this version, so later steps do not recompute ``df``.
     """
     spark = df.sparkSession
-    target = path.rstrip("/")
-    incoming = f"{target}.incoming-{uuid.uuid4().hex[:12]}"
+    latest = next(iter(_versions(spark, path)), f"{VERSION}0")
+    number = int(latest.removeprefix(VERSION).split("-")[0]) + 1
+    version = f"{path.rstrip('/')}/{VERSION}{number:09d}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "parquet":
-        writer.parquet(incoming)
+        writer.parquet(version)
     elif fmt == "csv":
         (
             writer.option("header", True)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .csv(incoming)
+            .csv(version)
         )
     else:
         raise ValueError(f"unsupported format: {fmt}")
-    fs, target_path = _filesystem(spark, target)
-    _, incoming_path = _filesystem(spark, incoming)
-    if fs.exists(target_path):
-        _, retired_path = _filesystem(spark, f"{target}.replaced-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(target_path, retired_path):
-            raise OSError(f"could not move aside {target}")
-        if not fs.rename(incoming_path, target_path):
-            fs.rename(retired_path, target_path)
-            raise OSError(f"could not replace {target}")
-    elif not fs.rename(incoming_path, target_path):
-        raise OSError(f"could not create {target}")
-    return read_stage_table(spark, target, df.schema, fmt)
+    return _read(spark, version, df.schema, fmt)
 
 
 def read_stage_table(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a committed stage table; fails when it is absent or incomplete."""
-    if not is_complete(spark, path):
+    """Read the latest finished version of a stage table; fails when there is none."""
+    version = current_version(spark, path)
+    if version is None:
         raise FileNotFoundError(f"stage table {path} is missing or incomplete")
+    return _read(spark, version, schema, fmt)
+
+
+def _read(spark: SparkSession, version: str, schema: StructType | None, fmt: str) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return reader.parquet(version)
     if fmt == "csv":
         return (
             reader.option("header", True)
             .option("escape", '"')
             .option("multiLine", True)
             .option("mode", "FAILFAST")
-            .csv(path)
+            .csv(version)
         )
     raise ValueError(f"unsupported format: {fmt}")

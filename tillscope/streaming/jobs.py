@@ -38,23 +38,24 @@ from pyspark.sql import functions as F
 from tillscope.functions.money import exact
 from tillscope.functions.timestamps import month_start, month_text, months_apart, whole_days
 from tillscope.operators.cleaning import MIN_COUNTRY_LINES, passes_first_rules
-from tillscope.operators.cohorts import month_spine
+from tillscope.operators.cohorts import with_every_month
 from tillscope.operators.rfm import ts_literal
 from tillscope.schema import RAW_INVOICE_LINES, TRANSACTION_COLUMNS
 from tillscope.sources.invoice_lines import load_transactions
-from tillscope.sources.stage_tables import is_complete, list_dirs, path_exists, write_stage_table
+from tillscope.sources.stage_tables import is_committed, list_dirs, path_exists, write_stage_table
 
 BATCH_COL = "_batch"
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw invoice lines as a stream of landed Parquet files, oldest first."""
-    return (
-        spark.readStream.schema(RAW_INVOICE_LINES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw invoice lines as a stream of landed Parquet files, oldest first.
+
+    A micro-batch takes all files that have landed, or ``files_per_trigger`` at most.
+    """
+    reader = spark.readStream.schema(RAW_INVOICE_LINES).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def candidate_lines(raw: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ class KeyedStateJob:
         done = [
             int(name.split("=", 1)[1])
             for name in list_dirs(spark, base)
-            if name.startswith("upto=") and is_complete(spark, f"{base}/{name}")
+            if name.startswith("upto=") and is_committed(spark, f"{base}/{name}")
         ]
         return max(done) if done else None
 
@@ -256,7 +257,7 @@ def monthly_revenue_from_state(state: DataFrame, min_lines: int = MIN_COUNTRY_LI
     """Monthly revenue of non-rare countries over the dated range, gaps as zero."""
     kept = _common_countries(state, min_lines).filter(F.col("month").isNotNull())
     per_month = kept.groupBy("month").agg(F.sum("revenue").alias("revenue"))
-    return month_spine(per_month).join(per_month, "month", "left").select(
+    return with_every_month(per_month).select(
         "month", F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue")
     )
 
