@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -120,3 +121,19 @@ def test_churn_model_without_customers(spark):
     features = spark.createDataFrame([], f"customer_id bigint, {columns}, churn int")
     fitted = churn.train_churn_model(features)
     assert churn.churn_predictions(fitted, features).count() == churn.feature_importance(fitted).count() == 0
+
+
+def test_frozen_fit_repeats_its_segments(spark):
+    scored = inputs.scored_customers(spark, data_dir("sf0.001"))
+    fit = segments.fit_kmeans(segments.standardize(scored), starts=2)
+    named = segments.customer_segments(scored, fit)
+    frozen = segments.freeze_model(named, fit, "now", dt.datetime(2024, 2, 1))
+    scores = segments.score_frozen(scored, segments.frozen_model(frozen))
+    same = named.select("customer_id", "cluster", "segment").intersect(scores.select("customer_id", "cluster", "segment"))
+    assert same.count() == scored.count() > 0
+
+
+def test_no_customers_no_clusters(spark):
+    none = inputs.scored_customers(spark, data_dir("sf0.001")).limit(0)
+    fit = segments.fit_kmeans(segments.standardize(none))
+    assert fit.centres == [] and segments.customer_segments(none, fit).count() == 0

@@ -50,3 +50,18 @@ def test_load_keeps_every_row(spark):
     tables = data_dir("sf0.001")
     raw = spark.read.parquet(os.path.join(tables, "invoice_lines.parquet"))
     assert batch.load_transactions(spark, tables).count() == raw.count()
+
+
+def test_other_column_names(spark):
+    """A made-up extract with its own names and column order."""
+    path = scratch_path(spark, "named")
+    names = {"Invoice": "invoice_no", "StockCode": "stock_code", "Description": "description", "Quantity": "quantity",
+             "InvoiceDate": "invoice_date", "Price": "unit_price", "Customer ID": "customer_id", "Country": "country"}
+    row = {"Country": "France", "Invoice": "536365", "StockCode": "10001", "Description": 'MUG, "big"', "Quantity": "6",
+           "InvoiceDate": "2023-01-03 10:00:00", "Price": "2.55", "Customer ID": "17850.0"}
+    spark.createDataFrame([tuple(row.values())], list(row)).write.option("header", True).option("escape", '"').csv(path)
+    line = load_transactions(read_invoice_lines(spark, path, "csv", names)).first()
+    assert (line["invoice_no"], line["description"], line["quantity"], line["unit_price"]) == ("536365", 'MUG, "big"', 6, 2.55)
+    assert (line["customer_id"], line["country"], line["ingest_ts"]) == (17850, "France", None)
+    with pytest.raises(ValueError):
+        read_invoice_lines(spark, path, "csv", {"Invoice": "invoice_no"})

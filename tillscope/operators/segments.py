@@ -15,6 +15,7 @@ rest are Promising. Ties go to the lowest cluster number.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -78,7 +79,7 @@ class KMeansFit:
     assigned: DataFrame
     cost: float
     centres: list[tuple[int, list[float]]]
-    model: KMeansModel
+    model: KMeansModel | None
 
 
 def _group_means(
@@ -122,13 +123,17 @@ def fit_kmeans(
     The kept centres are then finished with Lloyd steps, one aggregate pass
     each and nothing written, until no point changes its nearest centre, so
     every point is nearest to the mean of its own cluster. Clusters are
-    renumbered by their centres so the numbering is repeatable.
+    renumbered by their centres so the numbering is repeatable. Without
+    points there are no clusters.
     """
     cols = list(cols)
     data = materialize(
         VectorAssembler(inputCols=cols, outputCol="features").transform(points.select(key, *cols))
     )
 
+    if data.isEmpty():
+        return KMeansFit(data.select(key, *cols, F.lit(None).cast("int").alias("cluster")), 0.0, [], None)
+
     def fit_start(i: int) -> tuple[float, int, KMeansModel]:
         model = KMeans(
             k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode="k-means||", featuresCol="features"
@@ -542,6 +547,32 @@ def frozen_model(centroids: DataFrame, model_id: str | None = None) -> FrozenMod
     )
 
 
+def freeze_model(segmented: DataFrame, fit: KMeansFit, model_id: str, frozen_at: dt.datetime) -> DataFrame:
+    """A fit as rows of the frozen-model table, one per cluster, with which ``score_frozen`` repeats its segments.
+
+    ``segmented`` holds the customers that the fit standardized, with their
+    clusters' names. A value without deviation is scaled by 1.
+    """
+    scale = segmented.agg(
+        *[F.avg(c).alias(f"{c}_mean") for c in RAW_COLS],
+        *[F.coalesce(F.nullif(F.stddev_pop(c), F.lit(0.0)), F.lit(1.0)).alias(f"{c}_std") for c in RAW_COLS],
+    ).first()
+    centres = segmented.sparkSession.createDataFrame(
+        [(cluster, *map(float, centre)) for cluster, centre in fit.centres],
+        "cluster int, " + ", ".join(f"{c}_center double" for c in RAW_COLS),
+    )
+    rows = centres.join(segmented.groupBy("cluster").agg(F.first("segment").alias("segment")), "cluster")
+    return rows.select(
+        F.col("cluster").cast("bigint").alias("centroid_id"),
+        F.lit(model_id).alias("model_id"),
+        F.lit(frozen_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("frozen_at"),
+        "cluster",
+        "segment",
+        *[F.lit(scale[f"{c}_{part}"]).cast("double").alias(f"{c}_{part}") for part in ("mean", "std") for c in RAW_COLS],
+        *[f"{c}_center" for c in RAW_COLS],
+    )
+
+
 def _segment_name(model: FrozenModel, cluster: Column) -> Column:
     name = F.lit(None).cast("string")
     for c, s in sorted(model.names.items()):

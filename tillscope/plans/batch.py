@@ -306,6 +306,22 @@ def segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_profile(named).withColumn("silhouette_est", F.lit(sil).cast("double"))
 
 
+def freeze_segment_model(
+    spark: SparkSession, tables_dir: str, model_id: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Fit the segments and write the model as frozen centroids, for scoring later customers without a refit.
+
+    The model is dated, and by default named, by the latest invoice time it has seen.
+    """
+    clean = inputs.clean_lines(spark, tables_dir)
+    scored = inputs.scored_customers(spark, tables_dir)
+    fit = segments.fit_kmeans(materialize(segments.standardize(scored)))
+    named = materialize(segments.customer_segments(scored, fit))
+    seen = clean.agg(F.max("invoice_ts").alias("t")).first()["t"] or dt.datetime(1970, 1, 1)
+    frozen = segments.freeze_model(named, fit, model_id or f"rfm-{seen:%Y-%m-%d}", seen)
+    return write_stage_table(frozen, _out(spark, out_dir, "segment_centroids"))
+
+
 def silhouette_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost and silhouette of k-means fits for k = 2..8."""
     z = materialize(segments.standardize(inputs.scored_customers(spark, tables_dir)))

@@ -7,6 +7,8 @@ typed columns without dropping or altering any row's text.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,20 @@ from tillscope.functions.timestamps import parse_invoice_time
 from tillscope.schema import RAW_INVOICE_LINES
 
 
-def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_invoice_lines(
+    spark: SparkSession, path: str, fmt: str = "parquet", columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read raw invoice lines with their explicit schema.
 
     ``fmt`` is ``parquet`` or ``csv`` (headed, comma separated). A missing or
     unreadable input fails when the plan is built or first run.
+
+    ``columns`` is for extracts that name their columns otherwise, such as
+    ``{"Invoice": "invoice_no", "Price": "unit_price"}``. Columns are then found
+    by name, in any order; only the load time may be missing, and is null.
     """
+    if columns is not None:
+        return _renamed(spark.read.option("header", True).option("escape", '"').format(fmt).load(path), columns)
     reader = spark.read.schema(RAW_INVOICE_LINES)
     if fmt == "parquet":
         return reader.parquet(path)
@@ -28,6 +38,16 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def _renamed(found: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The columns of raw invoice lines, taken from ``found`` by their names there."""
+    found = found.withColumnsRenamed(dict(columns))
+    missing = [f.name for f in RAW_INVOICE_LINES if f.name not in found.columns]
+    if set(missing) - {"ingest_ts"}:
+        raise ValueError(f"no columns for {', '.join(missing)}")
+    value = lambda name: F.lit(None) if name in missing else F.col(name)
+    return found.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in RAW_INVOICE_LINES])
+
+
 def load_transactions(raw: DataFrame) -> DataFrame:
     """Typed invoice lines: one row per raw row, repeated rows kept.
 
