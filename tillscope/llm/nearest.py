@@ -93,6 +93,11 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     )
 
 
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """``id, vector, band`` with one vector for each id, always the same one where an id has several."""
+    return rows.groupBy("id").agg(F.min(F.struct("vector", "band")).alias("row")).select("id", "row.vector", "row.band")
+
+
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple]:
     """For each query the k nearest vectors of a block: query id, vector id, score."""
     found = []
@@ -153,8 +158,8 @@ def nearest_neighbours(
 
     schema = f"id {id_type}, vector array<double>, keys array<long>"
     spread = lambda rows: rows.select("id", "vector", F.explode(F.array_distinct("keys")).alias("key"))
-    placed = store(data.select("id", "vector", "band").mapInArrow(place, schema), "vector-buckets")
-    visits = store(asked.select("id", "vector").mapInArrow(visit, schema), "vector-visits")
+    placed = store(one_row_per_id(data).mapInArrow(place, schema), "vector-buckets")
+    visits = store(one_row_per_id(asked).select("id", "vector").mapInArrow(visit, schema), "vector-visits")
 
     # A bucket's vectors and visitors are cut into blocks; every block of one meets every block of the other.
     blocks = lambda rows, name: (
