@@ -3,7 +3,8 @@
 Vectors are hashed with p-stable projections into buckets. A query visits its
 own bucket and then neighbouring ones, in the order in which they are estimated
 to hold near vectors: by how far its projections lie from the bucket. All
-candidates of all tables are scored exactly on the original vectors.
+candidates of all tables are scored exactly on the original vectors. A query that
+finds too few this way is compared with every vector.
 
 Inner products become distances by one more coordinate, which gives all vectors
 of a band of similar length the same length.
@@ -114,6 +115,34 @@ def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
     return found
 
 
+def _meet(placed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id, score`` of the ``k`` nearest vectors for each query in each block of the buckets it visits.
+
+    A bucket's vectors and visitors are cut into blocks; every block of one meets every block of the other.
+    """
+    spread = lambda rows: rows.select("id", "vector", F.explode(F.array_distinct("keys")).alias("key"))
+    blocks = lambda rows, name: (
+        rows.select(F.explode(F.array_distinct("keys")).alias("key")).groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    )
+    sizes = store(blocks(placed, "data_blocks").join(blocks(visits, "query_blocks"), "key"), "bucket-sizes")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = spread(placed).join(sizes, "key").select("key", "id", "vector", own("data_blocks").alias("a"), every("query_blocks").alias("b"))
+    right = spread(visits).join(sizes, "key").select("key", "id", "vector", own("query_blocks").alias("b"), every("data_blocks").alias("a"))
+    result = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+
+    def search(candidates: pa.Table, visitors: pa.Table) -> pa.Table:
+        if not candidates.num_rows or not visitors.num_rows:
+            return result.empty_table()
+        found = _best(
+            visitors["id"].to_numpy(), _matrix(visitors["vector"]), candidates["id"].to_numpy(), _matrix(candidates["vector"]), k
+        )
+        return pa.table([np.concatenate(column) for column in zip(*found)], schema=result)
+
+    by = ["key", "a", "b"]
+    return left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(search, "query_id long, vec_id long, score double")
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -132,6 +161,7 @@ def nearest_neighbours(
     are inner products in double precision, ties go to the smaller id. ``hashes``
     sets how finely each table is cut and ``probes`` how many buckets a query
     visits in each: more hashes make a search cheaper, more probes more complete.
+    A query gets fewer than ``k`` rows only if there are not as many other vectors.
     Rows that repeat an id count once. See ``usable_vectors`` for what is left out.
     """
     data = usable_vectors(vectors, id_col, vector_col)
@@ -157,34 +187,19 @@ def nearest_neighbours(
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(list(keys))], names=["id", "vector", "keys"])
 
     schema = f"id {id_type}, vector array<double>, keys array<long>"
-    spread = lambda rows: rows.select("id", "vector", F.explode(F.array_distinct("keys")).alias("key"))
     placed = store(one_row_per_id(data).mapInArrow(place, schema), "vector-buckets")
     visits = store(one_row_per_id(asked).select("id", "vector").mapInArrow(visit, schema), "vector-visits")
 
-    # A bucket's vectors and visitors are cut into blocks; every block of one meets every block of the other.
-    blocks = lambda rows, name: (
-        rows.select(F.explode(F.array_distinct("keys")).alias("key")).groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    )
-    sizes = store(blocks(placed, "data_blocks").join(blocks(visits, "query_blocks"), "key"), "bucket-sizes")
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = spread(placed).join(sizes, "key").select("key", "id", "vector", own("data_blocks").alias("a"), every("query_blocks").alias("b"))
-    right = spread(visits).join(sizes, "key").select("key", "id", "vector", own("query_blocks").alias("b"), every("data_blocks").alias("a"))
-    result = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-
-    def search(candidates: pa.Table, visitors: pa.Table) -> pa.Table:
-        if not candidates.num_rows or not visitors.num_rows:
-            return result.empty_table()
-        found = _best(
-            visitors["id"].to_numpy(), _matrix(visitors["vector"]), candidates["id"].to_numpy(), _matrix(candidates["vector"]), k
-        )
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=result)
-
-    by = ["key", "a", "b"]
-    found = left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(search, "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k * tables)  # a vector comes once a table
-    distinct = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return (
-        distinct.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-    )
+    ranked = lambda rows, most: rows.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= most)
+    best = ranked(_meet(placed, visits, k), k * tables)  # a vector comes once a table
+    found = store(best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "neighbours-found")
+
+    enough = found.groupBy("query_id").count().filter(F.col("count") >= min(k, placed.count()))
+    short = visits.join(enough, visits["id"] == enough["query_id"], "left_anti").select("id", "vector")
+    short = store(short.withColumn("keys", F.array(F.lit(0).cast("long"))), "queries-short")
+    if not short.isEmpty():
+        everything = placed.select("id", "vector", F.array(F.lit(0).cast("long")).alias("keys"))
+        complete = found.join(enough, "query_id", "left_semi")
+        found = complete.unionByName(_meet(everything, short, k))
+    return ranked(found, k).select("query_id", "rank", "vec_id", "score")
