@@ -133,10 +133,17 @@ def write_out_mix(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id",
 
     A document where a source's budget ends is cut after the word that meets it.
     All columns of the documents stay; documents that the mix does not take go.
+    Rows that repeat an id with as many words share what the mix takes from them.
     """
-    taken = mix.filter("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    key = lambda id_value, size: F.struct(id_value.alias("id"), size.alias("size")).alias("_key")
+    taken = mix.groupBy(key(F.col("doc_id"), F.col("size"))).agg(F.count("*").alias("_rows"), F.sum("taken").alias("_all")).filter("_all > 0")
+    rows = documents.select("*", key(F.col(id_col), word_count(text_col))).join(taken, "_key").withColumn("_size", F.col("_key.size"))
+    row_no = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64(text_col)))
+    rows = rows.withColumn("_passes", F.expr("_all div (_rows * _size)")).withColumn("_before", (row_no - 1) * F.col("_size"))
+    last = F.greatest(F.lit(0), F.least("_size", F.expr("_all - _passes * _rows * _size - _before")))
+    rows = rows.withColumn("_taken", F.col("_passes") * F.col("_size") + last).filter("_taken > 0")
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))
-    rows = documents.join(taken, documents[id_col] == taken["_id"]).select("*", copies.alias("_copy"))
+    rows = rows.select("*", copies.alias("_copy"))
     words = F.least("_size", F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
     text = F.when(words < F.col("_size"), first_words(F.col(text_col), words)).otherwise(F.col(text_col))
-    return rows.select(*[text.alias(c) if c == text_col else documents[c] for c in documents.columns], F.col("_copy").alias("copy_no"))
+    return rows.select(*[text.alias(c) if c == text_col else F.col(c) for c in documents.columns], F.col("_copy").alias("copy_no"))
