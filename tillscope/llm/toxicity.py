@@ -92,7 +92,7 @@ def fit_sentence_model(texts: list[str], toxic: list[int], steps: int = 400, dec
     """Fit feature weights by gradient descent on the noisy-or likelihood of the document labels.
 
     Features count from two toxic documents on, and only if toxic documents have
-    them more often than others do: harmlessness is the rule and needs no
+    them more than twice as often as others do: harmlessness is the rule and needs no
     evidence. ``decay`` holds back the weights of features with little support.
     """
     labels = np.array(toxic, dtype=float)
@@ -102,8 +102,9 @@ def fit_sentence_model(texts: list[str], toxic: list[int], steps: int = 400, dec
     used_toxic = Counter(f for text, label in zip(texts, toxic) if label for f in present(text))
     often = {f for f, n in used_toxic.items() if n >= 2}
     used = Counter(f for text in texts for f in present(text) & often)
-    share = labels.mean()
-    index = {f: i for i, f in enumerate(sorted(f for f in often if used_toxic[f] > 2 * share * used[f]))}
+    n_toxic, n_others = int(labels.sum()), int((labels == 0).sum())
+    telling = (f for f in often if used_toxic[f] * n_others > 2 * (used[f] - used_toxic[f]) * n_toxic)
+    index = {f: i for i, f in enumerate(sorted(telling))}
 
     plain = np.zeros(len(texts))  # sentences without a telling feature, per document
     owner, sentence_of, feature_of = [], [], []
