@@ -5,7 +5,8 @@ strings) are found by pattern. Other secrets look random: a window slides over
 every long unbroken string, and the Shannon entropy of its characters is kept up
 to date from counts, one character entering and one leaving at each step. A
 string counts as a secret when a window of it reaches the limit for its
-character class, unless the allow-list knows it to be harmless.
+character class, unless the allow-list knows it to be harmless. Known forms and
+placeholder words inside a string are cut out, and what remains is judged.
 """
 
 from __future__ import annotations
@@ -28,13 +29,14 @@ WINDOW = 20
 #: Least bits per character in some window, by the characters that the string uses.
 HEX_BITS = 3.0
 WIDE_BITS = 3.6
-#: Harmless long strings: UUIDs, dates and times, placeholders, paths of plain words, sequences.
+#: Harmless long strings: UUIDs, dates and times, paths of plain words.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"
     r"|^[0-9_/-]+$"
-    r"|(?i)example|placeholder|redacted|xxxx|0123456789|abcdefghij"
     r"|^/?([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}/?$"
 )
+#: Harmless parts of long strings, in either case: placeholders and sequences.
+HARMLESS_PARTS = ("example", "placeholder", "redacted", "xxxx", "0123456789", "abcdefghij")
 
 _PLACED = "array<struct<start:int,found:string>>"
 _ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
@@ -126,6 +128,24 @@ def looks_random(string: Column) -> Column:
     return string.rlike("[0-9]") & string.rlike("[A-Za-z]") & ~string.rlike(ALLOWED) & (max_window_entropy(string) >= limit)
 
 
+def _remainders(match: Column, known: Column) -> Column:
+    """What a placed string has outside known spans and harmless parts: placed strings long enough to be secrets."""
+
+    def blank(string: Column, span: Column) -> Column:
+        start = F.greatest(span["start"] - match["start"], F.lit(0))
+        end = F.least(span["end"] - match["start"], F.length(string))
+        return F.concat(F.substr(string, F.lit(1), start), F.repeat(F.lit(" "), end - start), F.substr(string, end + 1))
+
+    inside = F.filter(known, lambda s: (s["start"] < match["start"] + F.length(match["found"])) & (match["start"] < s["end"]))
+    left = F.aggregate(inside, match["found"], blank)
+    for part in HARMLESS_PARTS:
+        left = F.regexp_replace(left, "(?i)" + part, " " * len(part))
+    bare = lambda piece: F.regexp_replace(piece, "^[/_=-]+|[/_=-]+$", "")
+    pieces = F.flatten(F.transform(F.array(left), lambda string: matches_with_start(string, CANDIDATE)))
+    pieces = F.filter(pieces, lambda p: (p["found"] == match["found"]) | ~bare(p["found"]).rlike(ALLOWED))
+    return F.transform(pieces, lambda p: F.struct((match["start"] + p["start"]).alias("start"), p["found"].alias("found")))
+
+
 def find_secrets(documents: DataFrame, text_col: str = "text", spans_col: str = "secret_spans") -> DataFrame:
     """Add the secrets of each text: array of (start, kind_no, end), sorted; ``KINDS[kind_no]`` names the kind.
 
@@ -144,8 +164,9 @@ def find_secrets(documents: DataFrame, text_col: str = "text", spans_col: str =
             "_long": matches_with_start(text, CANDIDATE),
         }
     )
-    apart = lambda m: ~F.exists("_known", lambda s: (s["start"] < m["start"] + F.length(m["found"])) & (m["start"] < s["end"]))
-    random = F.filter(F.filter("_long", apart), lambda m: looks_random(m["found"]))
+    unknown = F.filter("_long", lambda m: ~m["found"].rlike(ALLOWED))
+    remainders = F.flatten(F.transform(unknown, lambda m: _remainders(m, F.col("_known"))))
+    random = F.filter(remainders, lambda m: looks_random(m["found"]))
     return known.select(*columns, F.array_sort(F.concat("_known", _spans(random, "entropy"))).alias(spans_col))
 
 
