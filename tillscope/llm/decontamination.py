@@ -56,19 +56,21 @@ class WindowSearch:
                 end += step
                 continue
             items = self.buckets[block].get(tuple(words[end - length : end]))
-            if items:
+            if items is not None:
                 yield end - length, items
             end += 1
 
 
-def build_searches(items: list[tuple[str, bytes]], window: int) -> list[WindowSearch]:
+def build_searches(items: list[tuple[str | None, bytes]], window: int) -> list[WindowSearch]:
     """One search per pattern length; items shorter than the window form a single pattern."""
     patterns: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
     for item_id, text in items:
         words = words_of(text)
         length = min(window, len(words))
         for start in range(len(words) - length + 1 if length else 0):
-            patterns.setdefault(length, {}).setdefault(tuple(words[start : start + length]), set()).add(item_id)
+            found = patterns.setdefault(length, {}).setdefault(tuple(words[start : start + length]), set())
+            if item_id is not None:
+                found.add(item_id)
     return [WindowSearch(length, found) for length, found in patterns.items()]
 
 
@@ -86,15 +88,16 @@ def find_test_passages(
 
     Returns one row per document: ``doc_id``, ``n_words``, ``hit_words`` (sorted
     0-based positions) and ``items`` (sorted ids, as strings, of the items with
-    an occurring window). Null and empty texts have no words; items without an
-    id or without words match nothing; items that share an id count as one.
+    an occurring window). Null and empty texts have no words; items without
+    words match nothing; those without an id are searched too, but not listed;
+    items that share an id count as one.
     Ids identify documents. Other columns are ignored.
     """
     spark = documents.sparkSession
     tests = benchmark.select(
         F.col(item_id_col).cast("string").alias("item"),
         F.coalesce(F.col(item_text_col), F.lit("")).cast("binary").alias("body"),
-    ).filter("item is not null and length(body) > 0")
+    ).filter("length(body) > 0")
     total = tests.agg(F.sum(F.length("body"))).first()[0] or 0
     slices = total // slice_bytes + 1
     texts = documents.select(
