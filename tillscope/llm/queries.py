@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import decontamination, mixture, nearest, ngram_join, repeats, secret_scan, token_counts, toxicity, url_filter, warc
+from tillscope.llm import (
+    decontamination,
+    filter_audit,
+    mixture,
+    nearest,
+    ngram_join,
+    repeats,
+    secret_scan,
+    shared_lines,
+    token_counts,
+    toxicity,
+    url_filter,
+    warc,
+)
 from tillscope.session import scratch_path, table_path
 
 URL_RULES = [
@@ -133,3 +146,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 four-word shingles."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"), n=4, percent=85)
+
+
+def lines_in_one_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document when lines of three or more documents stay in the last of them only."""
+    kept = shared_lines.drop_shared_lines(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in all orders of applying them."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
