@@ -10,6 +10,7 @@ with it, and a direct comparison confirms the occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ WORD_BYTES = bytes(
 #: Test items are searched in slices of at most this many bytes of text, so the broadcast tables are bounded.
 SLICE_BYTES = 32 << 20
 
-FOUND_SCHEMA = "doc_id {id_type}, n_words long, hit_words array<int>, items array<string>"
+FOUND_SCHEMA = "doc_id {id_type}, digest binary, n_words long, hit_words array<int>, items array<string>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -90,8 +91,8 @@ def find_test_passages(
     0-based positions) and ``items`` (sorted ids, as strings, of the items with
     an occurring window). Null and empty texts have no words; items without
     words match nothing; those without an id are searched too, but not listed;
-    items that share an id count as one.
-    Ids identify documents. Other columns are ignored.
+    items that share an id count as one. Every row gets its own result, rows that
+    repeat an id included. Other columns are ignored.
     """
     spark = documents.sparkSession
     tests = benchmark.select(
@@ -100,9 +101,9 @@ def find_test_passages(
     ).filter("length(body) > 0")
     total = tests.agg(F.sum(F.length("body"))).first()[0] or 0
     slices = total // slice_bytes + 1
-    texts = documents.select(
-        F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body")
-    )
+    body = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    digest = F.unhex(F.sha2(body, 256)) if slices > 1 else F.lit(None).cast("binary")
+    texts = documents.select(F.col(id_col).alias("doc_id"), digest.alias("digest"), body.alias("body"))
     schema = FOUND_SCHEMA.format(id_type=texts.schema["doc_id"].dataType.simpleString())
 
     parts = []
@@ -114,7 +115,7 @@ def find_test_passages(
             searches = build_searches(shipped.value, window)
             for batch in batches:
                 n_words, hits, found_items = [], [], []
-                for body in batch.column(1):
+                for body in batch.column(2):
                     words = words_of(body.as_py())
                     hit: set[int] = set()
                     items: set[str] = set()
@@ -128,18 +129,22 @@ def find_test_passages(
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
+                        batch.column(1),
                         pa.array(n_words, pa.int64()),
                         pa.array(hits, pa.list_(pa.int32())),
                         pa.array(found_items, pa.list_(pa.string())),
                     ],
-                    names=["doc_id", "n_words", "hit_words", "items"],
+                    names=["doc_id", "digest", "n_words", "hit_words", "items"],
                 )
 
         parts.append(texts.mapInArrow(search, schema))
     if slices == 1:
-        return parts[0]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
+        return parts[0].drop("digest")
     merged = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged("hit_words"), merged("items"))
+    found = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "digest").agg(
+        F.array_repeat(F.lit(0), (F.count("*") / slices).cast("int")).alias("rows"),
+        F.max("n_words").alias("n_words"),
+        merged("hit_words"),
+        merged("items"),
+    )
+    return found.withColumn("row", F.explode("rows")).select("doc_id", "n_words", "hit_words", "items")

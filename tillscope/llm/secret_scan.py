@@ -6,11 +6,16 @@ every long unbroken string, and the Shannon entropy of its characters is kept up
 to date from counts, one character entering and one leaving at each step. A
 string counts as a secret when a window of it reaches the limit for its
 character class, unless the allow-list knows it to be harmless. Known forms and
-placeholder words inside a string are cut out, and what remains is judged.
+placeholder words are blanked in the whole text first, and what remains is judged.
+
+Every step takes time in proportion to the text or little more, also where a text
+is full of matches: places come from running sums, not from arrays that grow.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,25 +47,49 @@ _PLACED = "array<struct<start:int,found:string>>"
 _ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of numbers: each pass joins values twice as far apart."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1.0))).cast("int"))
+
+    def one_pass(totals: Column, k: Column) -> Column:
+        apart = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(totals, lambda v, i: F.coalesce(join(v, F.get(totals, i - apart)), v))
+
+    return F.aggregate(passes, values, one_pass)
+
+
 def matches_with_start(text: Column, pattern: str) -> Column:
     """All matches of a pattern, left to right: array of (start, found) in characters.
 
     ``split`` gives the pieces between the matches; their lengths place each match.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.when(F.size(found) > 0, _placed(text, pattern, found)).otherwise(F.array().cast(_PLACED))
-
-
-def _placed(text: Column, pattern: str, found: Column) -> Column:
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    return F.aggregate(
-        F.zip_with(found, gaps, lambda m, gap: F.struct(m.alias("found"), F.length(gap).alias("gap"))),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_PLACED).alias("spans")),
-        lambda s, m: F.struct(
-            (s["at"] + m["gap"] + F.length(m["found"])).alias("at"),
-            F.concat(s["spans"], F.array(F.struct((s["at"] + m["gap"]).alias("start"), m["found"].alias("found")))).alias("spans"),
-        ),
-        lambda s: s["spans"],
+
+    def placed(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        ends = _running(F.zip_with(found, gaps, lambda m, gap: F.length(m) + F.length(gap)), lambda a, b: a + b)
+        return F.zip_with(ends, found, lambda end, m: F.struct((end - F.length(m)).alias("start"), m.alias("found")))
+
+    return _bound(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(F.array().cast(_PLACED)),
+    )
+
+
+def _blanked(text: Column, pattern: str, chosen: Callable[[Column], Column] = lambda found: F.lit(True)) -> Column:
+    """The text with spaces in place of the chosen matches of a pattern; all places stay as they were."""
+
+    def joined(found: Column) -> Column:
+        blank = lambda m: F.when(chosen(m), F.repeat(F.lit(" "), F.length(m))).otherwise(m)
+        pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.concat(gap, F.coalesce(blank(m), F.lit(""))))
+        return F.array_join(pieces, "")
+
+    return _bound(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, joined(found)).otherwise(text)
     )
 
 
@@ -128,22 +157,24 @@ def looks_random(string: Column) -> Column:
     return string.rlike("[0-9]") & string.rlike("[A-Za-z]") & ~string.rlike(ALLOWED) & (max_window_entropy(string) >= limit)
 
 
-def _remainders(match: Column, known: Column) -> Column:
-    """What a placed string has outside known spans and harmless parts: placed strings long enough to be secrets."""
+def _is_assignment(found: Column) -> Column:
+    return F.length(F.regexp_extract(found, ASSIGN, 2)) >= ASSIGN_VALUE_CHARS
 
-    def blank(string: Column, span: Column) -> Column:
-        start = F.greatest(span["start"] - match["start"], F.lit(0))
-        end = F.least(span["end"] - match["start"], F.length(string))
-        return F.concat(F.substr(string, F.lit(1), start), F.repeat(F.lit(" "), end - start), F.substr(string, end + 1))
 
-    inside = F.filter(known, lambda s: (s["start"] < match["start"] + F.length(match["found"])) & (match["start"] < s["end"]))
-    left = F.aggregate(inside, match["found"], blank)
-    for part in HARMLESS_PARTS:
-        left = F.regexp_replace(left, "(?i)" + part, " " * len(part))
-    bare = lambda piece: F.regexp_replace(piece, "^[/_=-]+|[/_=-]+$", "")
-    pieces = F.flatten(F.transform(F.array(left), lambda string: matches_with_start(string, CANDIDATE)))
-    pieces = F.filter(pieces, lambda p: (p["found"] == match["found"]) | ~bare(p["found"]).rlike(ALLOWED))
-    return F.transform(pieces, lambda p: F.struct((match["start"] + p["start"]).alias("start"), p["found"].alias("found")))
+def _unknown_strings(text: Column) -> Column:
+    """Placed strings that may hold a random secret, outside known forms and harmless parts."""
+    steps = [
+        lambda t: _blanked(t, CANDIDATE, lambda m: m.rlike(ALLOWED)),
+        lambda t: _blanked(t, ASSIGN, _is_assignment),
+        lambda t: _blanked(t, ACCESS),
+        lambda t: _blanked(t, HEX),
+        lambda t: _blanked(t, "(?i)" + "|".join(HARMLESS_PARTS)),
+    ]
+    rest = F.array(text)
+    for step in steps:
+        rest = F.transform(rest, step)
+    bare = lambda string: F.regexp_replace(string, "^[/_=-]+|[/_=-]+$", "")
+    return F.filter(F.flatten(F.transform(rest, lambda t: matches_with_start(t, CANDIDATE))), lambda m: ~bare(m["found"]).rlike(ALLOWED))
 
 
 def find_secrets(documents: DataFrame, text_col: str = "text", spans_col: str = "secret_spans") -> DataFrame:
@@ -151,23 +182,18 @@ def find_secrets(documents: DataFrame, text_col: str = "text", spans_col: str =
 
     Positions count characters, the end is exclusive. Matches of one kind do not
     overlap. Random-looking strings are added only where no known form lies.
-    Null and empty texts have no spans. All rows and columns stay.
+    Null and empty texts have no spans. All rows and columns stay; a column named
+    ``spans_col`` is replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    columns = documents.columns
-    assign = F.filter(matches_with_start(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["found"], ASSIGN, 2)) >= ASSIGN_VALUE_CHARS)
-    known = documents.withColumns(
-        {
-            "_known": F.concat(
-                _spans(assign, "assign"), _spans(matches_with_start(text, ACCESS), "access"), _spans(matches_with_start(text, HEX), "hex")
-            ),
-            "_long": matches_with_start(text, CANDIDATE),
-        }
-    )
-    unknown = F.filter("_long", lambda m: ~m["found"].rlike(ALLOWED))
-    remainders = F.flatten(F.transform(unknown, lambda m: _remainders(m, F.col("_known"))))
-    random = F.filter(remainders, lambda m: looks_random(m["found"]))
-    return known.select(*columns, F.array_sort(F.concat("_known", _spans(random, "entropy"))).alias(spans_col))
+
+    def spans(text: Column) -> Column:
+        assign = F.filter(matches_with_start(text, ASSIGN), lambda m: _is_assignment(m["found"]))
+        random = F.filter(_unknown_strings(text), lambda m: looks_random(m["found"]))
+        kinds = zip((assign, matches_with_start(text, ACCESS), matches_with_start(text, HEX), random), KINDS)
+        return F.array_sort(F.concat(*[_spans(found, kind) for found, kind in kinds]))
+
+    columns = [c for c in documents.columns if c != spans_col]
+    return documents.select(*columns, _bound(F.coalesce(F.col(text_col), F.lit("")), spans).alias(spans_col))
 
 
 def span_list(spans: Column) -> Column:
@@ -182,23 +208,24 @@ def redact_secrets(documents: DataFrame, text_col: str = "text", mark: str = "[S
     Overlapping and touching spans become one mark. A text without secrets,
     null included, is left as it is.
     """
-    found = find_secrets(documents, text_col, "_spans")
     text = F.col(text_col)
 
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substr(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when((span["start"] > state["at"]) | (state["at"] == 0), F.concat(state["out"], gap, F.lit(mark)))
-            .otherwise(state["out"])
-            .alias("out"),
-        )
+    def redacted(spans: Column) -> Column:
+        """The text between the spans, each piece but the last followed by the mark. Four bytes a character make cuts quick."""
+        piece = lambda wide, start, end: F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
 
-    redacted = F.aggregate(
-        "_spans",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        replace,
-        lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)),
-    )
-    clean = F.when(F.size("_spans") > 0, redacted).otherwise(text)
+        def before(wide: Column, reached: Column, span: Column, i: Column) -> Column:
+            last = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            return F.when((span["start"] > last) | (i == 0), F.concat(piece(wide, last, span["start"]), F.lit(mark))).otherwise("")
+
+        def whole(wide: Column, reached: Column) -> Column:
+            rest = piece(wide, F.array_max(reached), F.length(text))
+            return F.concat(F.array_join(F.transform(spans, lambda s, i: before(wide, reached, s, i)), ""), rest)
+
+        ends = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        return _bound(F.encode(text, "UTF-32"), lambda wide: _bound(ends, lambda reached: whole(wide, reached)))
+
+    spans_col = "_".join(["spans", *documents.columns])  # longer than any other name
+    found = find_secrets(documents, text_col, spans_col)
+    clean = F.when(F.size(spans_col) > 0, _bound(F.col(spans_col), redacted)).otherwise(text)
     return found.select(*[clean.alias(c) if c == text_col else F.col(c) for c in documents.columns])

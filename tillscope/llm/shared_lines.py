@@ -168,6 +168,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     repeats = store(suspected_repeats(docs, min_chars).distinct(), "suspected-lines")
     shared = repeats.groupBy("digest").agg(F.count("*").alias("documents"), F.max("id").alias("keeper")).filter(F.col("documents") >= min_documents)
+    shared = store(shared, "shared-lines")
     dropped = repeats.join(shared, "digest").filter(~F.col("id").eqNullSafe(F.col("keeper")))
     dropped = store(dropped.groupBy("id").agg(F.collect_list("digest").alias("digests")), "dropped-lines")
     id_type = docs.schema["id"].dataType.simpleString()

@@ -2,7 +2,8 @@
 
 Labels say whether a document is toxic, not where. Multiple-instance learning
 closes that gap: every sentence gets a probability from its words, and a
-document is toxic unless all its sentences are harmless (noisy-or). Fitting this
+document is toxic unless all its sentences are harmless (noisy-or). A base that
+does not depend on the number of sentences stands for what no word tells. Fitting this
 against the document labels makes the words of the guilty sentences carry the
 weight, so the model also points at them.
 """
@@ -25,6 +26,8 @@ MOST_TRAINING_DOCUMENTS = 6_000
 MOST_TRAINING_BYTES = 20 << 20
 #: A sentence is named as offending from this probability on.
 OFFENDING = 0.5
+#: A sentence below this probability adds nothing, so that many harmless ones do not make a long text toxic.
+SUSPICIOUS = 0.1
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -69,15 +72,16 @@ class Scorer:
         known.update([(w, self.model.word_weight(w)) for w in words if w not in known])
         telling = {w for w in words if known[w]}
         if not telling:
-            return float(-np.expm1(self.plain * max(1, len(SENTENCE.findall(text))))), []
-        harmless, offending = 0.0, []
+            return float(-np.expm1(self.plain)), []
+        harmless, offending = self.plain, []
         for sentence in SENTENCE.finditer(text):
             found = telling.intersection(WORD.findall(sentence[0].lower()))
             if not found:
-                harmless += self.plain
                 continue
             odds = self.model.base + sum(known[w] for w in sorted(found))
             p = min(1 / (1 + math.exp(-min(max(odds, -50.0), 50.0))), 1 - 1e-12)
+            if p < SUSPICIOUS:
+                continue
             harmless += math.log1p(-p)
             if p >= OFFENDING:
                 offending.append({"start": sentence.start(), "end": sentence.end(), "score": p})
@@ -106,7 +110,6 @@ def fit_sentence_model(texts: list[str], toxic: list[int], steps: int = 400, dec
     telling = (f for f in often if used_toxic[f] * n_others > 2 * (used[f] - used_toxic[f]) * n_toxic)
     index = {f: i for i, f in enumerate(sorted(telling))}
 
-    plain = np.zeros(len(texts))  # sentences without a telling feature, per document
     owner, sentence_of, feature_of = [], [], []
     for d, text in enumerate(texts):
         for sentence in SENTENCE.findall(text):
@@ -115,8 +118,6 @@ def fit_sentence_model(texts: list[str], toxic: list[int], steps: int = 400, dec
                 sentence_of += [len(owner)] * len(telling)
                 feature_of += telling
                 owner.append(d)
-            else:
-                plain[d] += 1
     owner, sentence_of, feature_of = (np.array(x, dtype=np.int64) for x in (owner, sentence_of, feature_of))
 
     parameters = np.zeros(len(index) + 1)
@@ -126,12 +127,12 @@ def fit_sentence_model(texts: list[str], toxic: list[int], steps: int = 400, dec
         weights, base = parameters[:-1], parameters[-1]
         p = np.minimum(_sigmoid(base + np.bincount(sentence_of, weights[feature_of], len(owner))), 1 - 1e-9)
         p_plain = _sigmoid(base)
-        harmless = np.bincount(owner, np.log1p(-p), len(texts)) + plain * np.log1p(-p_plain)
+        harmless = np.bincount(owner, np.log1p(-p), len(texts)) + np.log1p(-p_plain)
         document = np.clip(-np.expm1(harmless), 1e-9, 1.0)
         pull = np.where(labels == 1, -(1 - document) / document, 1.0)  # slope of the loss by each sentence's log-odds, over p
         slope = pull[owner] * p
         gradient = np.append(
-            np.bincount(feature_of, slope[sentence_of], len(index)) + decay * weights, slope.sum() + (pull * plain).sum() * p_plain
+            np.bincount(feature_of, slope[sentence_of], len(index)) + decay * weights, slope.sum() + pull.sum() * p_plain
         )
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters = parameters - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
