@@ -134,16 +134,21 @@ def write_out_mix(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id",
     A document where a source's budget ends is cut after the word that meets it.
     All columns of the documents stay; documents that the mix does not take go.
     Rows that repeat an id with as many words share what the mix takes from them.
+    A column ``copy_no`` of an earlier mix is replaced.
     """
-    key = lambda id_value, size: F.struct(id_value.alias("id"), size.alias("size")).alias("_key")
-    taken = mix.groupBy(key(F.col("doc_id"), F.col("size"))).agg(F.count("*").alias("_rows"), F.sum("taken").alias("_all")).filter("_all > 0")
-    rows = documents.select("*", key(F.col(id_col), word_count(text_col))).join(taken, "_key").withColumn("_size", F.col("_key.size"))
-    row_no = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64(text_col)))
-    rows = rows.withColumn("_passes", F.expr("_all div (_rows * _size)")).withColumn("_before", (row_no - 1) * F.col("_size"))
-    last = F.greatest(F.lit(0), F.least("_size", F.expr("_all - _passes * _rows * _size - _before")))
-    rows = rows.withColumn("_taken", F.col("_passes") * F.col("_size") + last).filter("_taken > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))
-    rows = rows.select("*", copies.alias("_copy"))
-    words = F.least("_size", F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
-    text = F.when(words < F.col("_size"), first_words(F.col(text_col), words)).otherwise(F.col(text_col))
-    return rows.select(*[text.alias(c) if c == text_col else F.col(c) for c in documents.columns], F.col("_copy").alias("copy_no"))
+    key = lambda id_value, size: F.struct(id_value.alias("id"), size.alias("size")).alias("key")
+    taken = mix.groupBy(key(F.col("doc_id"), F.col("size"))).agg(F.count("*").alias("rows"), F.sum("taken").alias("all")).filter("all > 0")
+    # The document travels as one column, so its own columns can have any names.
+    rows = documents.select(F.struct("*").alias("document"), key(F.col(id_col), word_count(text_col))).join(taken, "key")
+    document_text = F.col("document")[text_col]
+    row_no = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(document_text)))
+    rows = rows.withColumn("size", F.col("key.size")).withColumn("passes", F.expr("all div (rows * size)"))
+    rows = rows.withColumn("before", (row_no - 1) * F.col("size"))
+    last = F.greatest(F.lit(0), F.least("size", F.expr("all - passes * rows * size - before")))
+    rows = rows.withColumn("taken", F.col("passes") * F.col("size") + last).filter("taken > 0")
+    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
+    rows = rows.select("*", copies.alias("copy_no"))
+    words = F.least("size", F.col("taken") - (F.col("copy_no") - 1) * F.col("size")).cast("int")
+    text = F.when(words < F.col("size"), first_words(document_text, words)).otherwise(document_text)
+    kept = [c for c in documents.columns if c != "copy_no"]
+    return rows.select(*[(text if c == text_col else F.col("document")[c]).alias(c) for c in kept], "copy_no")

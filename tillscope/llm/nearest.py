@@ -75,11 +75,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, dimensions: int | None = None) -> DataFrame:
     """``id``, ``vector`` and ``band`` of the vectors that can be compared.
 
     Null, empty and zero vectors, those with null or non-finite components, and
-    those not of the most common length take no part.
+    those not of ``dimensions`` components, by default the most common length,
+    take no part.
     """
     vector = F.col("vector")
     finite = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -88,8 +89,10 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
         vector.isNotNull() & finite
     )
     rows = rows.withColumn("norm", norm).filter((F.col("norm") > 0) & (F.col("norm") < float("inf")))
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (common["n"] if common else 0)).withColumn(
+    if dimensions is None:
+        common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+        dimensions = common["n"] if common else 0
+    return rows.filter(F.size("vector") == dimensions).withColumn(
         "band", F.floor(F.log2("norm") + 0.5).cast("int")
     )
 
@@ -162,13 +165,14 @@ def nearest_neighbours(
     sets how finely each table is cut and ``probes`` how many buckets a query
     visits in each: more hashes make a search cheaper, more probes more complete.
     A query gets fewer than ``k`` rows only if there are not as many other vectors.
-    Rows that repeat an id count once. See ``usable_vectors`` for what is left out.
+    Rows that repeat an id count once; queries not as long as the vectors find
+    nothing. See ``usable_vectors`` for what is left out.
     """
     data = usable_vectors(vectors, id_col, vector_col)
     longest = {r["band"]: r["m"] for r in data.groupBy("band").agg(F.max("norm").alias("m")).collect()}
-    asked = usable_vectors(queries, id_col, vector_col)
     id_type = data.schema["id"].dataType.simpleString()
     dimensions = (data.select(F.size("vector")).first() or [1])[0]
+    asked = usable_vectors(queries, id_col, vector_col, dimensions)
     random = np.random.default_rng(seed)
     hashing = Hashing(
         random.standard_normal((tables, dimensions + 1, hashes)), random.random((tables, hashes)) * width, width, longest

@@ -22,7 +22,10 @@ from tillscope.llm.storage import store
 
 #: Payloads from this size on are stored once; further captures of them refer to the first.
 REVISIT_BYTES = 1000
-RECORDS_PER_ARCHIVE = 4000
+#: An archive holds at most so many records, and fewer where payloads are large: it is read back whole.
+RECORDS_PER_ARCHIVE, ARCHIVE_BYTES = 4000, 256 << 20
+#: Room for the headers of a record.
+HEADER_BYTES = 4096
 #: Keys sampled for each range of the merged index.
 SAMPLED_PER_RANGE = 60
 
@@ -75,7 +78,9 @@ def write_archives(
         F.coalesce(F.col(payload_col), F.lit("")).alias("payload"),
         F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"),
     ).withColumns({"n_bytes": F.octet_length("payload"), "digest": F.sha1(F.col("payload").cast("binary"))})
-    kept = store(revisits(rows.select("id", "n_bytes", "digest")), "warc-revisits")
+    payloads = store(rows.select("id", "n_bytes", "digest"), "warc-payloads")
+    kept = store(revisits(payloads), "warc-revisits")
+    largest = (payloads.agg(F.max("n_bytes")).first()[0] or 0) + HEADER_BYTES
     joined = rows.join(kept, "digest", "left")
     revisit = F.col("kept_by") != F.col("id")
     line = lambda name, *value: F.concat(F.lit(f"{name}: "), *value, F.lit("\r\n"))
@@ -101,7 +106,7 @@ def write_archives(
         body,
     )
     writer = joined.select(record.alias("value")).write.option("lineSep", "\r\n\r\n")
-    writer.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    writer.option("maxRecordsPerFile", max(1, min(RECORDS_PER_ARCHIVE, ARCHIVE_BYTES // largest))).text(path)
 
 
 def url_key(url: str | None) -> str:
