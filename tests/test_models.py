@@ -10,7 +10,9 @@ from compare import data_dir
 from pyspark.sql import functions as F
 
 from tillscope.operators import churn, segments
-from tillscope.plans import inputs
+from tillscope.plans import batch, inputs
+from tillscope.session import scratch_path
+from tillscope.sources.stage_tables import read_stage_table
 
 
 def blobs(spark, per_blob=40, seed=3):
@@ -88,17 +90,14 @@ def test_churn_forest_invariants(spark):
 
 
 def test_saved_forest_gives_the_same_scores(spark):
-    from tillscope.plans import batch
-    from tillscope.session import scratch_path
-
     tables = data_dir("sf0.001")
     out = scratch_path(spark, "churn-saved")
     metrics = batch.churn_model_training(spark, tables, out_dir=out).first()
     saved = batch.churn_predictions(spark, tables, model_dir=f"{out}/churn_model")
-    written = spark.read.parquet(f"{out}/predictions")
+    written = read_stage_table(spark, f"{out}/predictions")
     assert saved.exceptAll(written).count() == 0 and written.exceptAll(saved).count() == 0
     importance = batch.feature_importance(spark, tables, model_dir=f"{out}/churn_model").collect()
-    assert [r["feature"] for r in importance] == [r["feature"] for r in spark.read.parquet(f"{out}/importance").orderBy(F.desc("importance"), "feature").collect()]
+    assert [r["feature"] for r in importance] == [r["feature"] for r in read_stage_table(spark, f"{out}/importance").orderBy(F.desc("importance"), "feature").collect()]
     assert metrics["test_rows"] > 0
 
 
@@ -133,6 +132,19 @@ def test_frozen_fit_repeats_its_segments(spark):
     assert same.count() == scored.count() > 0
 
 
+def test_a_frozen_fit_joins_the_earlier_models(spark):
+    tables, models = data_dir("sf0.001"), scratch_path(spark, "models")
+    given = inputs.centroids(spark, tables).agg(F.max("centroid_id"), F.max("frozen_at")).first()
+    first, second = (batch.freeze_segment_model(spark, tables, models_dir=models).collect() for _ in range(2))
+    ids = [r["centroid_id"] for r in first + second]
+    assert min(ids) > given[0] and len(set(ids)) == len(ids) == 8
+    assert {r["model_id"] for r in first} == {"rfm-2024-01"} and min(r["frozen_at"] for r in first) > given[1]
+    scores = batch.score_with_frozen_centroids(spark, tables, models_dir=models)
+    segment = {r["cluster"]: r["segment"] for r in second}
+    assert all(r["model_id"] == "rfm-2024-01" and r["segment"] == segment[r["cluster"]] for r in scores.collect())
+    assert batch.score_with_frozen_centroids(spark, tables).first()["model_id"] != "rfm-2024-01"
+
+
 def test_no_customers_no_clusters(spark):
     none = inputs.scored_customers(spark, data_dir("sf0.001")).limit(0)
     fit = segments.fit_kmeans(segments.standardize(none))

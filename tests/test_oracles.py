@@ -15,7 +15,8 @@ BATCH = [
     "churn_threshold_sweep", "customer_cohorts", "cohort_counts", "cohort_retention", "retention_matrix",
     "cohort_revenue", "monthly_active_customers", "overview_kpis", "monthly_revenue", "top_countries",
     "invoice_totals", "monthly_kpis", "reorder_intervals", "standardize_rfm", "score_with_frozen_centroids",
-    "segment_transitions", "winback_targets", "churn_rate_by_segment",
+    "segment_transitions", "winback_targets", "churn_rate_by_segment", "segment_model_drift", "rfm_grid",
+    "cohort_revenue_retention", "cohort_comparison", "refund_signals", "churn_label_check", "churn_forecast_features",
 ]
 FEED = ["ingest_feed_batches", "feed_rejects", "feed_batch_summary"]
 STEPS = [

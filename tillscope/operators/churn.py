@@ -41,6 +41,9 @@ MAX_BINS = 256
 NODE_STATS_MB = 1024
 # Training customers in a partition, about.
 TRAINING_ROWS = 100_000
+# A forest learns from at most about this many customers, a fixed sample with the classes in proportion. Its
+# trees grow with the customers they learn from and are held in the driver's memory.
+MOST_TRAINING_CUSTOMERS = 100_000
 SWEEP_DAYS = (30, 60, 90, 120, 150, 180)
 
 
@@ -172,33 +175,37 @@ def score(model: RandomForestClassificationModel | None, features: DataFrame, fe
     ).drop("features", "rawPrediction", "probability", "prediction")
 
 
-def train_churn_model(
-    features: DataFrame,
+def fit_forest(
+    customers: DataFrame,
+    label: str,
     feature_cols: Sequence[str] = CHURN_FEATURES,
     trees: int = TREES,
     seed: int = SEED,
-    test_fraction: float = TEST_FRACTION,
     max_depth: int = MAX_DEPTH,
     features_per_split: str = FEATURES_PER_SPLIT,
     max_bins: int = MAX_BINS,
-) -> ChurnModel:
-    """Fit the forest on the training split and score the test split.
-
-    The customer table is materialized once and the forest trains across
-    executors on it; only the model reaches the driver. Node ids are cached
-    (and checkpointed every ten levels) so deep trees do not replay the
-    whole tree for every row at each level. Bootstrap samples depend on the
-    partitions and their order, so both follow from the customers alone: the
-    same seed gives the same forest on any cluster.
+    most_customers: int = MOST_TRAINING_CUSTOMERS,
+) -> RandomForestClassificationModel | None:
+    """A random forest that tells ``label`` from the features; none without customers.
+
+    Beyond ``most_customers`` a sample by a seeded hash of the customer number
+    is learned from, the same share of each class. Trees train across executors.
+    Node ids are cached (and checkpointed every ten levels), so deep trees do
+    not replay the whole tree for every row at each level. Bootstrap samples
+    depend on the partitions and their order, so both follow from the customers
+    alone: the same seed gives the same forest on any cluster.
     """
-    feats = materialize(features)
-    split = materialize(stratified_split(feats, test_fraction, seed))
-    labelled = feats.join(split.select("customer_id", "split"), "customer_id")
-    rows = split.filter(F.col("split") == "train").count()
-    train = _assembler(feature_cols).transform(labelled.filter(F.col("split") == "train"))
-    train = train.repartition(max(8, -(-rows // TRAINING_ROWS)), "customer_id").sortWithinPartitions("customer_id")
+    rows = customers.count()
+    if not rows:
+        return None
+    buckets = 1 << 30
+    if rows > most_customers:
+        share = F.lit(most_customers * buckets // rows)
+        customers = customers.filter(F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(buckets)) < share)
+    train = _assembler(feature_cols).transform(customers)
+    parts = max(8, -(-min(rows, most_customers) // TRAINING_ROWS))
     forest = RandomForestClassifier(
-        labelCol="churn",
+        labelCol=label,
         featuresCol="features",
         numTrees=trees,
         maxDepth=max_depth,
@@ -213,7 +220,24 @@ def train_churn_model(
         checkpointInterval=10,
         maxMemoryInMB=NODE_STATS_MB,
     )
-    model = forest.fit(train) if rows else None
+    return forest.fit(train.repartition(parts, "customer_id").sortWithinPartitions("customer_id"))
+
+
+def train_churn_model(
+    features: DataFrame,
+    feature_cols: Sequence[str] = CHURN_FEATURES,
+    seed: int = SEED,
+    test_fraction: float = TEST_FRACTION,
+    **forest_settings,
+) -> ChurnModel:
+    """Fit the forest on the training split and score the test split.
+
+    ``features`` is read several times, so pass a table that is stored or
+    materialized. For ``forest_settings`` see ``fit_forest``.
+    """
+    split = materialize(stratified_split(features, test_fraction, seed))
+    labelled = features.join(split.select("customer_id", "split"), "customer_id")
+    model = fit_forest(labelled.filter(F.col("split") == "train"), "churn", feature_cols, seed=seed, **forest_settings)
     test_scored = score(model, labelled.filter(F.col("split") == "test"), feature_cols)
     return ChurnModel(model=model, feature_cols=list(feature_cols), split=split, test_scored=test_scored)
 
@@ -279,6 +303,28 @@ def feature_importance(fitted: ChurnModel) -> DataFrame:
     )
 
 
+def churn_test_report(fitted: ChurnModel) -> DataFrame:
+    """Precision, recall, F1 and support per class on the customers that the forest has not learned from."""
+    return classification_report(materialize(fitted.test_scored.select("churn", "churn_prediction")))
+
+
+def churn_calibration(fitted: ChurnModel, groups: int = 10) -> DataFrame:
+    """Mean predicted probability beside the churn rate, per tenth of the test customers by probability.
+
+    ``decile`` 10 holds those most likely to churn; ties are dealt by customer number.
+    """
+    scored = fitted.test_scored.select("customer_id", "churn", "churn_probability")
+    ranked = materialize(with_row_index(scored, ["churn_probability", "customer_id"], "_i"))
+    n = max(ranked.count(), 1)
+    decile = F.expr(f"((_i + 1) * {groups} + {n - 1}) div {n}").cast("int")  # rank times ten over n, rounded up
+    return ranked.groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("churn_probability").alias("mean_probability"),
+        F.count_if(F.col("churn") == 1).alias("churned"),
+        F.avg(F.col("churn").cast("double")).alias("churn_rate"),
+    )
+
+
 def top_churn_risk(predictions: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` highest churn probabilities (ties by customer), rounded after choosing."""
     return (

@@ -81,13 +81,12 @@ def cohort_retention(counts: DataFrame) -> DataFrame:
 def retention_matrix(retention: DataFrame, periods: Sequence[int] | None = None) -> DataFrame:
     """Cohorts as rows and periods as columns named ``"0"``, ``"1"``, ...
 
-    Without ``periods`` the columns run from 0 to the highest period present
-    (one scalar reaches the driver to fix the schema); a period that no
-    cohort reaches has no column. Cells without activity are null.
+    Without ``periods`` there is a column for each period in which some cohort
+    was active (these few numbers reach the driver to fix the schema). Cells
+    without activity are null.
     """
     if periods is None:
-        top = retention.agg(F.max("period").alias("p")).first()["p"]
-        periods = list(range(0, (top if top is not None else -1) + 1))
+        periods = sorted(r["period"] for r in retention.select("period").distinct().collect())
     periods = list(periods)
     wide = retention.groupBy("cohort_month").pivot("period", periods).agg(F.first("retention_pct"))
     return wide.select("cohort_month", *[F.col(str(p)).cast("double").alias(str(p)) for p in periods])
@@ -103,6 +102,46 @@ def cohort_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
+def cohort_revenue_retention(revenue: DataFrame) -> DataFrame:
+    """Each cohort's revenue per period, as a percentage of its first month's revenue."""
+    initial = revenue.filter(F.col("period") == 0).select("cohort_month", F.col("revenue").alias("initial_revenue"))
+    return revenue.join(F.broadcast(initial), "cohort_month").select(
+        "cohort_month",
+        "period",
+        "revenue",
+        "initial_revenue",
+        F.bround(F.col("revenue") / F.col("initial_revenue") * 100, 1).alias("revenue_retention_pct"),
+    )
+
+
+def cohort_comparison(counts: DataFrame) -> DataFrame:
+    """Retention of each cohort beside that of all older cohorts at the same age.
+
+    Every cohort gets a row for each period from 1 up to the latest month, also
+    where nobody was active. Older cohorts are taken together: running totals of
+    their active customers and sizes. ``gap_points`` is negative where a cohort
+    retains worse; it is null, like ``older_retention_pct``, for the oldest one.
+    All tables here have at most one row per pair of months.
+    """
+    counts = materialize(counts)
+    month = F.to_date(F.concat("cohort_month", F.lit("-01")))
+    latest = counts.agg(F.max(F.add_months(month, F.col("period"))).alias("m")).first()["m"]
+    sizes = counts.filter(F.col("period") == 0).select("cohort_month", F.col("active").alias("cohort_size"))
+    ages = F.sequence(F.lit(0), months_apart(month, F.lit(latest).cast("date")))
+    grid = sizes.select("cohort_month", "cohort_size", F.explode(ages).alias("period")).filter("period > 0")
+    grid = grid.join(counts, ["cohort_month", "period"], "left").withColumn("active", F.coalesce("active", F.lit(0).cast("bigint")))
+    older = Window.partitionBy("period").orderBy("cohort_month").rowsBetween(Window.unboundedPreceding, -1)
+    percent = lambda active, size: F.bround(active / size * 100, 1)
+    return grid.select(
+        "cohort_month",
+        "period",
+        "cohort_size",
+        "active",
+        percent(F.col("active"), F.col("cohort_size")).alias("retention_pct"),
+        percent(F.sum("active").over(older), F.sum("cohort_size").over(older)).alias("older_retention_pct"),
+    ).withColumn("gap_points", F.bround(F.col("retention_pct") - F.col("older_retention_pct"), 1))
+
+
 def month_spine(months: DataFrame, month_col: str = "month") -> DataFrame:
     """Every calendar month from the earliest to the latest in ``months``, as dates.
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.money import exact
+from tillscope.functions.money import exact, money_sum
 from tillscope.functions.timestamps import whole_days
 from tillscope.operators.ranking import (
     quantile_positions,
@@ -154,6 +154,11 @@ def rfm_code_counts(rfm: DataFrame) -> DataFrame:
     return rfm.groupBy("rfm_score").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def rfm_grid(rfm: DataFrame) -> DataFrame:
+    """Customers and revenue for each pair of recency and frequency scores that occurs."""
+    return rfm.groupBy("r_score", "f_score").agg(F.count(F.lit(1)).alias("customers"), money_sum(F.col("monetary")).alias("revenue"))
+
+
 def cooling_high_value(rfm: DataFrame, m_score: int = 5, quiet_days: int = 30, churn_days: int = 90) -> DataFrame:
     """Top-spend customers silent for a while but not yet counted as churned."""
     return rfm.filter(

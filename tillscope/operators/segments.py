@@ -17,18 +17,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.money import exact
+from tillscope.functions.money import exact, money_sum
 from tillscope.functions.timestamps import whole_days
 from tillscope.operators.rfm import ts_literal
 from tillscope.session import materialize
@@ -39,6 +36,9 @@ K = 4
 STARTS = 10
 SEED = 42
 MAX_ITER = 300
+# Points that starting centres are drawn from, about, and the largest move of a centre that has settled.
+START_SAMPLE = 10_000
+SETTLED = 1e-9
 SEGMENT_NAMES = ["Champions", "At Risk", "Lost", "Promising"]
 # Largest frozen model or label table that is folded into a plan as literals.
 MAX_MODEL_ROWS = 256
@@ -79,30 +79,60 @@ class KMeansFit:
     assigned: DataFrame
     cost: float
     centres: list[tuple[int, list[float]]]
-    model: KMeansModel | None
 
 
-def _group_means(
-    data: DataFrame,
-    coords: Sequence[Column],
-    cols: Sequence[str],
-    centres: Sequence[tuple[int, Sequence[float]]],
-    earlier: Sequence[tuple[int, Sequence[float]]] | None = None,
-) -> tuple[list[tuple[int, list[float]]], int]:
-    """One pass: means of the points grouped by their nearest centre, and how many
-    points have a different nearest centre among ``earlier`` (0 when not given).
+def _cluster_of(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of each point and the squared distance to it."""
+    squares = ((points[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    nearest = squares.argmin(axis=1)
+    return nearest, squares[np.arange(len(points)), nearest]
 
-    Only k rows of means and one count reach the driver.
-    """
-    group = _nearest(coords, centres)["cluster"]
-    moved = (group != _nearest(coords, earlier)["cluster"]) if earlier is not None else F.lit(False)
-    rows = (
-        data.select(group.alias("_g"), moved.alias("_moved"), *coords)
-        .groupBy("_g")
-        .agg(*[F.avg(c).alias(c) for c in cols], F.count_if("_moved").alias("_moved"))
+
+def _spread_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Starting centres: points of the sample, each drawn by its squared distance to those before it."""
+    centres = sample[[random.integers(len(sample))]]
+    while len(centres) < k:
+        distance = _cluster_of(sample, centres)[1]
+        total = distance.sum()
+        chance = distance / total if total > 0 else None
+        centres = np.vstack([centres, sample[random.choice(len(sample), p=chance)]])
+    return centres
+
+
+def _cluster_sums(starts: dict[int, np.ndarray]):
+    """Per partition, start and cluster: points, their coordinates' sums and their cost."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {start: np.zeros((len(centres), centres.shape[1] + 2)) for start, centres in starts.items()}
+        for batch in batches:
+            points = batch.to_numpy(dtype=float)
+            for start, centres in starts.items():
+                nearest, squares = _cluster_of(points, centres)
+                columns = [np.ones(len(points)), squares, *points.T]
+                totals[start] += np.stack([np.bincount(nearest, c, len(centres)) for c in columns], axis=1)
+        for start, rows in totals.items():
+            yield pd.DataFrame({"start": start, "cluster": np.arange(len(rows)), "sums": list(rows)})
+
+    return run
+
+
+def _lloyd_pass(points: DataFrame, starts: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, float]]:
+    """One scan for all starts: the means of each one's clusters and its cost. A cluster without points keeps its centre."""
+    width = 2 + next(iter(starts.values())).shape[1]
+    totals = (
+        points.mapInPandas(_cluster_sums(starts), "start int, cluster int, sums array<double>")
+        .groupBy("start", "cluster")
+        .agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(width)]).alias("sums"))
         .collect()
     )
-    return [(r["_g"], [r[c] for c in cols]) for r in rows], sum(r["_moved"] for r in rows)
+    found = {start: (centres.copy(), 0.0) for start, centres in starts.items()}
+    for row in sorted(totals, key=lambda r: (r["start"], r["cluster"])):
+        means, cost = found[row["start"]]
+        n, squares, *sums = row["sums"]
+        if n:
+            means[row["cluster"]] = np.array(sums) / n
+        found[row["start"]] = means, cost + squares
+    return found
 
 
 def fit_kmeans(
@@ -113,51 +143,44 @@ def fit_kmeans(
     max_iter: int = MAX_ITER,
     cols: Sequence[str] = Z_COLS,
     key: str = "customer_id",
-    parallel_starts: int = 4,
 ) -> KMeansFit:
     """K-means with several seeded starts; keeps the lowest within-cluster sum of squares.
 
-    Each start is an MLlib fit (k-means|| initialisation) on the materialized
-    point table; independent starts are submitted as concurrent Spark jobs
-    (``parallel_starts`` at a time), and the lowest cost wins, ties by start.
-    The kept centres are then finished with Lloyd steps, one aggregate pass
-    each and nothing written, until no point changes its nearest centre, so
-    every point is nearest to the mean of its own cluster. Clusters are
-    renumbered by their centres so the numbering is repeatable. Without
+    Starting centres are spread over a fixed sample of at most ``START_SAMPLE``
+    points. Each scan of the points then moves the centres of all starts that
+    have not settled to the means of their clusters. A start has settled when no
+    centre moves by more than ``SETTLED``, so that every point is nearest to the
+    mean of its own cluster; ``max_iter`` scans end the fit in any case. Clusters
+    are renumbered by their centres so the numbering is repeatable. Without
     points there are no clusters.
     """
     cols = list(cols)
-    data = materialize(
-        VectorAssembler(inputCols=cols, outputCol="features").transform(points.select(key, *cols))
-    )
-
-    if data.isEmpty():
-        return KMeansFit(data.select(key, *cols, F.lit(None).cast("int").alias("cluster")), 0.0, [], None)
-
-    def fit_start(i: int) -> tuple[float, int, KMeansModel]:
-        model = KMeans(
-            k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, initMode="k-means||", featuresCol="features"
-        ).fit(data)
-        return model.summary.trainingCost, i, model
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, starts))) as pool:
-        fits = list(pool.map(fit_start, range(starts)))
-    _, _, best_model = min(fits, key=lambda f: (f[0], f[1]))
-    coords = [F.col(c) for c in cols]
-    previous = [(i, [float(v) for v in c]) for i, c in enumerate(best_model.clusterCenters())]
-    current = _group_means(data, coords, cols, previous)[0]
-    while True:
-        following, changed = _group_means(data, coords, cols, current, previous)
-        if changed == 0:
+    data = materialize(points.select(key, *cols))
+    rows = data.count()
+    if not rows:
+        return KMeansFit(data.withColumn("cluster", F.lit(None).cast("int")), 0.0, [])
+
+    buckets = 1 << 30
+    share = F.lit(min(buckets, START_SAMPLE * buckets // rows))
+    picked = data.filter(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets)) < share).orderBy(key).select(*cols).toPandas()
+    sample = (picked if len(picked) else data.select(*cols).limit(k).toPandas()).to_numpy(dtype=float)
+
+    moving = {i: _spread_centres(sample, k, np.random.default_rng(seed + i)) for i in range(starts)}
+    settled: dict[int, tuple[np.ndarray, float]] = {}
+    for _ in range(max_iter):
+        found = _lloyd_pass(data.select(*cols), moving)
+        settled |= {i: result for i, result in found.items() if np.abs(result[0] - moving[i]).max() <= SETTLED}
+        moving = {i: means for i, (means, _) in found.items() if i not in settled}
+        if not moving:
             break
-        previous, current = current, following
-    means = sorted(current, key=lambda c: tuple(c[1]))
-    centres = [(new_id, c) for new_id, (_, c) in enumerate(means)]
-    nearest = _nearest(coords, centres)
-    assigned = data.select(key, *cols, nearest["cluster"].alias("cluster"), nearest["distance"].alias("_d"))
-    cost = assigned.agg(F.sum(F.col("_d") * F.col("_d"))).first()[0]
-    assigned = assigned.drop("_d")
-    return KMeansFit(assigned=assigned, cost=float(cost or 0.0), centres=centres, model=best_model)
+    settled |= {i: found[i] for i in moving}
+
+    best, _ = min(settled.values(), key=lambda result: result[1])
+    nearest = _nearest([F.col(c) for c in cols], list(enumerate(sorted(best.tolist()))))
+    assigned = materialize(data.select(key, *cols, nearest["cluster"].alias("cluster"), nearest["distance"].alias("_d")))
+    groups = assigned.groupBy("cluster").agg(F.sum(F.col("_d") * F.col("_d")).alias("cost"), *[F.avg(c).alias(c) for c in cols]).collect()
+    centres = sorted((r["cluster"], [r[c] for c in cols]) for r in groups)
+    return KMeansFit(assigned.drop("_d"), math.fsum(r["cost"] for r in groups), centres)
 
 
 def fit_report(fit: KMeansFit, per_cluster: int = 1000) -> DataFrame:
@@ -524,6 +547,7 @@ class FrozenModel:
 def frozen_model(centroids: DataFrame, model_id: str | None = None) -> FrozenModel:
     """Load one model from the frozen-centroid table; default the latest frozen.
 
+    Where a name was used again, it stands for the latest model of that name.
     The table is small and fixed (one row per model and cluster); only the
     chosen model's rows reach the driver, and their number is checked.
     """
@@ -532,7 +556,9 @@ def frozen_model(centroids: DataFrame, model_id: str | None = None) -> FrozenMod
         if latest is None:
             raise ValueError("no frozen model")
         model_id = latest
-    rows = centroids.filter(F.col("model_id") == model_id).limit(MAX_MODEL_ROWS + 1).collect()
+    named = centroids.filter(F.col("model_id") == model_id)
+    frozen_at = named.agg(F.max("frozen_at").alias("t")).first()["t"]
+    rows = named.filter(F.col("frozen_at") == ts_literal(frozen_at)).limit(MAX_MODEL_ROWS + 1).collect()
     if not rows:
         raise ValueError(f"unknown model: {model_id}")
     if len(rows) > MAX_MODEL_ROWS:
@@ -547,10 +573,10 @@ def frozen_model(centroids: DataFrame, model_id: str | None = None) -> FrozenMod
     )
 
 
-def freeze_model(segmented: DataFrame, fit: KMeansFit, model_id: str, frozen_at: dt.datetime) -> DataFrame:
+def freeze_model(segmented: DataFrame, fit: KMeansFit, model_id: str, frozen_at: dt.datetime, first_id: int = 0) -> DataFrame:
     """A fit as rows of the frozen-model table, one per cluster, with which ``score_frozen`` repeats its segments.
 
-    ``segmented`` holds the customers that the fit standardized, with their
+    Rows are numbered from ``first_id`` on. ``segmented`` holds the customers that the fit standardized, with their
     clusters' names. A value without deviation is scaled by 1.
     """
     scale = segmented.agg(
@@ -563,7 +589,7 @@ def freeze_model(segmented: DataFrame, fit: KMeansFit, model_id: str, frozen_at:
     )
     rows = centres.join(segmented.groupBy("cluster").agg(F.first("segment").alias("segment")), "cluster")
     return rows.select(
-        F.col("cluster").cast("bigint").alias("centroid_id"),
+        (F.lit(first_id) + F.col("cluster")).cast("bigint").alias("centroid_id"),
         F.lit(model_id).alias("model_id"),
         F.lit(frozen_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("frozen_at"),
         "cluster",
@@ -647,6 +673,13 @@ def segment_transitions(clean: DataFrame, model: FrozenModel, first_cutoff, seco
     ).agg(F.count(F.lit(1)).alias("customers"))
 
 
+def segment_model_drift(metrics: DataFrame, old: FrozenModel, new: FrozenModel) -> DataFrame:
+    """Customers by their segments under two models: what changes only because one model replaces the other."""
+    scored = lambda model, name: score_frozen(metrics, model).select("customer_id", F.col("segment").alias(name))
+    both = metrics.select("customer_id", "monetary").join(scored(old, "old_segment"), "customer_id").join(scored(new, "new_segment"), "customer_id")
+    return both.groupBy("old_segment", "new_segment").agg(F.count(F.lit(1)).alias("customers"), money_sum(F.col("monetary")).alias("revenue"))
+
+
 def winback_targets(scores: DataFrame, rfm: DataFrame, segment: str = "At Risk") -> DataFrame:
     """Customers of one frozen-model segment with their RFM values and distance."""
     return (

@@ -9,14 +9,16 @@ directory, and return the written table.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators import churn, cleaning, cohorts, reports, rfm, segments
+from tillscope.operators import churn, cleaning, cohorts, evaluation, forecast, refunds, reports, rfm, segments
 from tillscope.plans import inputs
-from tillscope.session import materialize, scratch_path
-from tillscope.sources.stage_tables import write_stage_table
+from tillscope.session import checkpoint_dir, materialize, scratch_path, table_path
+from tillscope.sources.stage_tables import content_version, is_committed, is_complete, list_dirs, read_stage_table, write_stage_table
 
 FIRST_CUTOFF = dt.datetime(2023, 10, 1)
 SECOND_CUTOFF = dt.datetime(2024, 1, 1)
@@ -107,6 +109,11 @@ def rfm_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_code_counts(inputs.scored_customers(spark, tables_dir))
 
 
+def rfm_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and revenue per pair of recency and frequency scores."""
+    return rfm.rfm_grid(inputs.scored_customers(spark, tables_dir))
+
+
 def cooling_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top spenders going quiet but not yet churned."""
     return rfm.cooling_high_value(inputs.scored_customers(spark, tables_dir))
@@ -165,21 +172,30 @@ def churn_model_training(spark: SparkSession, tables_dir: str, out_dir: str | No
     return churn.training_metrics(fitted)
 
 
-def _fitted(spark: SparkSession, feats: DataFrame, model_dir: str | None) -> churn.ChurnModel:
+def _fitted(spark: SparkSession, tables_dir: str, feats: DataFrame, model_dir: str | None) -> churn.ChurnModel:
+    """The forest saved in ``model_dir`` or, without one, that of these tables, fitted and saved on first use."""
     if model_dir is not None:
         return churn.load_model(spark, model_dir, feats)
-    return churn.train_churn_model(feats)
+    version = content_version(spark, table_path(tables_dir, "invoice_lines"))
+    shared = f"{checkpoint_dir(spark)}/churn-forest-{hashlib.sha256(version.encode()).hexdigest()[:16]}"
+    for name in list_dirs(spark, shared):
+        if is_committed(spark, f"{shared}/{name}/features"):
+            return churn.load_model(spark, f"{shared}/{name}", feats)
+    fitted = churn.train_churn_model(feats)
+    if fitted.model is not None:
+        churn.save_model(fitted, f"{shared}/{uuid.uuid4().hex[:12]}")
+    return fitted
 
 
 def churn_predictions(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Class and probability for every customer from the forest (fitted here unless ``model_dir`` is given)."""
+    """Class and probability for every customer from the fitted forest."""
     feats = inputs.features(spark, tables_dir)
-    return materialize(churn.churn_predictions(_fitted(spark, feats, model_dir), feats))
+    return materialize(churn.churn_predictions(_fitted(spark, tables_dir, feats, model_dir), feats))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Impurity importance of the churn features (fitted here unless ``model_dir`` is given)."""
-    return churn.feature_importance(_fitted(spark, inputs.features(spark, tables_dir), model_dir))
+    """Impurity importance of the churn features."""
+    return churn.feature_importance(_fitted(spark, tables_dir, inputs.features(spark, tables_dir), model_dir))
 
 
 def churn_risk_ranking(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -187,6 +203,61 @@ def churn_risk_ranking(spark: SparkSession, tables_dir: str, model_dir: str | No
     return churn.top_churn_risk(churn_predictions(spark, tables_dir, model_dir))
 
 
+def churn_test_report(spark: SparkSession, tables_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write and return the forest's precision, recall, F1 and support per class on its test customers."""
+    fitted = _fitted(spark, tables_dir, inputs.features(spark, tables_dir), model_dir)
+    return write_stage_table(churn.churn_test_report(fitted), _out(spark, out_dir, "churn_test_report"))
+
+
+def churn_calibration(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predicted churn probability beside the observed rate, per tenth of the test customers."""
+    return churn.churn_calibration(_fitted(spark, tables_dir, inputs.features(spark, tables_dir), model_dir))
+
+
+def churn_label_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers labelled churned at the start of each month, and how many of them came back."""
+    return forecast.churn_label_check(inputs.clean_lines(spark, tables_dir))
+
+
+def refund_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with refunds: how much went back and whether they bought again since."""
+    return refunds.refund_signals(inputs.loaded_lines(spark, tables_dir), inputs.clean_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- forecasts
+
+
+def churn_forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers as known at three cutoffs, and whether they bought in the 90 days after."""
+    return forecast.churn_forecast_features(inputs.clean_lines(spark, tables_dir))
+
+
+def churn_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the probability of each customer to buy nothing in the next 90 days.
+
+    The test of the model, its ROC-AUC at the cutoff before the last, is written beside it.
+    """
+    base = out_dir or scratch_path(spark, "stages")
+    found = forecast.churn_forecast(materialize(churn_forecast_features(spark, tables_dir)))
+    written = write_stage_table(found, _out(spark, base, "churn_forecast"))
+    tested = evaluation.roc_auc(written.filter("lapsed IS NOT NULL"), label="lapsed", score="lapse_probability")
+    write_stage_table(tested, _out(spark, base, "churn_forecast_test"))
+    return written
+
+
+def spend_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return what each customer is expected to spend in the next 90 days.
+
+    The mean absolute error at the cutoff before the last is written beside it, with that of expecting the last 90 days again.
+    """
+    base = out_dir or scratch_path(spark, "stages")
+    found = materialize(forecast.spend_forecast(materialize(forecast.customers_at_cutoffs(inputs.clean_lines(spark, tables_dir)))))
+    error = lambda name: F.avg(F.abs(F.col("actual_spend") - F.col(name)))
+    tested = found.filter("actual_spend IS NOT NULL").agg(error("expected_spend").alias("mean_error"), error("previous_spend").alias("mean_error_of_repeating"))
+    write_stage_table(tested, _out(spark, base, "spend_forecast_test"))
+    return write_stage_table(found.drop("previous_spend"), _out(spark, base, "spend_forecast"))
+
+
 # ------------------------------------------------------------------ cohorts
 
 
@@ -216,6 +287,16 @@ def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_revenue(inputs.clean_lines(spark, tables_dir))
 
 
+def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per cohort and period as a percentage of the cohort's first month."""
+    return cohorts.cohort_revenue_retention(materialize(cohort_revenue(spark, tables_dir)))
+
+
+def cohort_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention of each cohort beside that of all older ones at the same age."""
+    return cohorts.cohort_comparison(cohort_counts(spark, tables_dir))
+
+
 def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active and new customers per month."""
     return cohorts.monthly_active_customers(inputs.clean_lines(spark, tables_dir))
@@ -274,7 +355,7 @@ def standardize_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means clusters of the standardized customers."""
-    z = materialize(segments.standardize(inputs.scored_customers(spark, tables_dir)))
+    z = segments.standardize(inputs.scored_customers(spark, tables_dir))
     return segments.fit_kmeans(z).assigned.select("customer_id", *segments.Z_COLS, "cluster")
 
 
@@ -285,7 +366,7 @@ def customer_segments(spark: SparkSession, tables_dir: str, out_dir: str | None
     estimated silhouette) are written beside it.
     """
     scored = inputs.scored_customers(spark, tables_dir)
-    fit = segments.fit_kmeans(materialize(segments.standardize(scored)))
+    fit = segments.fit_kmeans(segments.standardize(scored))
     named = segments.customer_segments(scored, fit).select(
         "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_score",
         "cluster", "segment",
@@ -300,26 +381,52 @@ def customer_segments(spark: SparkSession, tables_dir: str, out_dir: str | None
 def segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the fitted k-means segments, with the fit's silhouette estimate."""
     scored = inputs.scored_customers(spark, tables_dir)
-    fit = segments.fit_kmeans(materialize(segments.standardize(scored)))
+    fit = segments.fit_kmeans(segments.standardize(scored))
     named = materialize(segments.customer_segments(scored, fit))
     sil = segments.silhouette_estimate(fit.assigned).first()["silhouette_est"]
     return segments.segment_profile(named).withColumn("silhouette_est", F.lit(sil).cast("double"))
 
 
+def _frozen_models(spark: SparkSession, tables_dir: str, models_dir: str | None) -> DataFrame:
+    """All frozen models: those among the tables and those that ``freeze_segment_model`` has added to ``models_dir``."""
+    given = inputs.centroids(spark, tables_dir)
+    path = f"{models_dir.rstrip('/')}/segment_centroids" if models_dir else None
+    return given.unionByName(read_stage_table(spark, path)) if path and is_complete(spark, path) else given
+
+
 def freeze_segment_model(
-    spark: SparkSession, tables_dir: str, model_id: str | None = None, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, model_id: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Fit the segments and write the model as frozen centroids, for scoring later customers without a refit.
+    """Fit the segments and add the model to the frozen ones in ``models_dir``, for scoring later customers without a refit.
 
-    The model is dated, and by default named, by the latest invoice time it has seen.
+    Pass the same ``models_dir`` to the jobs that score with frozen models. A model
+    is named by the month of the latest invoice, unless ``model_id`` is given.
     """
-    clean = inputs.clean_lines(spark, tables_dir)
+    models_dir = models_dir or scratch_path(spark, "segment-models")
     scored = inputs.scored_customers(spark, tables_dir)
-    fit = segments.fit_kmeans(materialize(segments.standardize(scored)))
+    fit = segments.fit_kmeans(segments.standardize(scored))
     named = materialize(segments.customer_segments(scored, fit))
-    seen = clean.agg(F.max("invoice_ts").alias("t")).first()["t"] or dt.datetime(1970, 1, 1)
-    frozen = segments.freeze_model(named, fit, model_id or f"rfm-{seen:%Y-%m-%d}", seen)
-    return write_stage_table(frozen, _out(spark, out_dir, "segment_centroids"))
+    if model_id is None:
+        last_ts = rfm.snapshot_date(inputs.clean_lines(spark, tables_dir)).first()["last_ts"]
+        model_id = f"rfm-{last_ts:%Y-%m}" if last_ts else "rfm-empty"
+    first_id = (_frozen_models(spark, tables_dir, models_dir).agg(F.max("centroid_id").alias("m")).first()["m"] or 0) + 1
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    frozen = materialize(segments.freeze_model(named, fit, model_id, now, first_id))
+    path = f"{models_dir.rstrip('/')}/segment_centroids"
+    write_stage_table(read_stage_table(spark, path).unionByName(frozen) if is_complete(spark, path) else frozen, path)
+    return frozen
+
+
+def segment_model_drift(
+    spark: SparkSession, tables_dir: str, old_id: str | None = None, new_id: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Customers whose segment changes only because a newer frozen model replaces the previous one."""
+    models = _frozen_models(spark, tables_dir, models_dir)
+    if old_id is None or new_id is None:
+        latest = models.groupBy("model_id").agg(F.max("frozen_at").alias("t")).orderBy(F.desc("t"), F.desc("model_id")).limit(2).collect()
+        old_id, new_id = old_id or latest[-1]["model_id"], new_id or latest[0]["model_id"]
+    old, new = (segments.frozen_model(models, name) for name in (old_id, new_id))
+    return segments.segment_model_drift(inputs.metrics(spark, tables_dir), old, new)
 
 
 def silhouette_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,9 +435,11 @@ def silhouette_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.silhouette_sweep(z)
 
 
-def score_with_frozen_centroids(spark: SparkSession, tables_dir: str, model_id: str | None = None) -> DataFrame:
-    """Segments from a frozen model instead of a refit."""
-    model = segments.frozen_model(inputs.centroids(spark, tables_dir), model_id)
+def score_with_frozen_centroids(
+    spark: SparkSession, tables_dir: str, model_id: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Segments from a frozen model, by default the latest, instead of a refit."""
+    model = segments.frozen_model(_frozen_models(spark, tables_dir, models_dir), model_id)
     return segments.score_frozen(inputs.metrics(spark, tables_dir), model)
 
 

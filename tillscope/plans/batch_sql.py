@@ -333,3 +333,108 @@ FROM (SELECT * FROM scored WHERE k = 2) b LEFT JOIN (SELECT * FROM scored WHERE
 GROUP BY 1, 2
 """
 )
+
+SEGMENT_MODEL_DRIFT_SQL = with_base(
+    r"""
+, models AS (
+  SELECT model_id, row_number() OVER (ORDER BY max(frozen_at) DESC, model_id DESC) AS age FROM segment_centroids GROUP BY model_id),
+scored AS (
+  SELECT age, customer_id, monetary, segment FROM (
+    SELECT o.age, m.customer_id, m.monetary, c.segment,
+           row_number() OVER (PARTITION BY o.age, m.customer_id ORDER BY
+              sqrt(power((m.recency - c.recency_mean) / c.recency_std - c.recency_center, 2)
+                 + power((m.frequency - c.frequency_mean) / c.frequency_std - c.frequency_center, 2)
+                 + power((m.monetary - c.monetary_mean) / c.monetary_std - c.monetary_center, 2)), c.cluster) AS rn
+    FROM metrics m, segment_centroids c JOIN models o USING (model_id) WHERE o.age <= 2) WHERE rn = 1)
+SELECT a.segment AS old_segment, b.segment AS new_segment, count(*) AS customers, sum(b.monetary) AS revenue
+FROM scored a JOIN scored b USING (customer_id) WHERE a.age = 2 AND b.age = 1 GROUP BY 1, 2
+"""
+)
+
+RFM_GRID_SQL = with_base("SELECT r_score, f_score, count(*) AS customers, sum(monetary) AS revenue FROM rfm GROUP BY 1, 2")
+
+COHORT_REVENUE_RETENTION_SQL = with_base(
+    """
+, revenue AS (
+  SELECT strftime(cohort, '%Y-%m') AS cohort_month, period, sum(total_price) AS revenue FROM cohort_lines GROUP BY 1, 2)
+SELECT r.cohort_month, r.period, r.revenue, i.revenue AS initial_revenue,
+       round_even(r.revenue / i.revenue * 100, 1) AS revenue_retention_pct
+FROM revenue r JOIN revenue i ON r.cohort_month = i.cohort_month AND i.period = 0
+"""
+)
+
+COHORT_COMPARISON_SQL = with_base(
+    """
+, sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM cohort_lines GROUP BY 1),
+grid AS (
+  SELECT s.cohort, s.cohort_size, CAST(p AS INT) AS period,
+         (SELECT count(DISTINCT customer_id) FROM cohort_lines l WHERE l.cohort = s.cohort AND l.period = p) AS active
+  FROM sizes s, range(1, 1000) t(p)
+  WHERE s.cohort + INTERVAL 1 MONTH * p <= (SELECT max(month) FROM dated)),
+compared AS (
+  SELECT g.*, round_even(active * 100.0 / cohort_size, 1) AS retention_pct,
+         (SELECT round_even(sum(o.active) * 100.0 / sum(o.cohort_size), 1) FROM grid o
+          WHERE o.period = g.period AND o.cohort < g.cohort) AS older_retention_pct
+  FROM grid g)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, period, cohort_size, active, retention_pct, older_retention_pct,
+       retention_pct - older_retention_pct AS gap_points
+FROM compared
+"""
+)
+
+REFUND_SIGNALS_SQL = with_base(
+    """
+, refunds AS (
+  SELECT customer_id, count(*) AS refund_lines, sum(-quantity * unit_price) AS refunded, max(invoice_ts) AS last_refund_ts
+  FROM loaded WHERE customer_id IS NOT NULL AND quantity < 0 AND unit_price > 0 GROUP BY 1)
+SELECT customer_id, refund_lines, refunded,
+       coalesce((SELECT sum(total_price) FROM clean c WHERE c.customer_id = r.customer_id), 0) AS spend,
+       last_refund_ts,
+       CASE WHEN last_refund_ts IS NOT NULL THEN CAST(EXISTS (
+         SELECT 1 FROM clean c WHERE c.customer_id = r.customer_id AND c.invoice_ts > r.last_refund_ts) AS INT) END AS bought_since
+FROM refunds r
+"""
+)
+
+CHURN_LABEL_CHECK_SQL = with_base(
+    """
+, ends AS (SELECT max(invoice_ts) AS last_ts FROM dated),
+at_cutoff AS (
+  SELECT s.month, d.customer_id,
+         max(d.invoice_ts) FILTER (WHERE d.invoice_ts < s.month) AS before,
+         max(d.invoice_ts) >= s.month AS came_back
+  FROM spine s, dated d WHERE s.month > (SELECT min(month) FROM dated) GROUP BY s.month, d.customer_id),
+labelled AS (
+  SELECT *, date_sub('day', before, CAST(month AS TIMESTAMP)) > 90 AS churned FROM at_cutoff WHERE before IS NOT NULL)
+SELECT month, count(*) AS customers, count(*) FILTER (WHERE churned) AS churned,
+       count(*) FILTER (WHERE churned AND came_back) AS returned,
+       count(*) FILTER (WHERE churned AND came_back) / nullif(count(*) FILTER (WHERE churned), 0) AS return_rate,
+       (SELECT date_sub('day', CAST(month AS TIMESTAMP), last_ts) FROM ends) AS days_observed
+FROM labelled GROUP BY month
+"""
+)
+
+CHURN_FORECAST_FEATURES_SQL = with_base(
+    """
+, cutoffs AS (
+  SELECT snapshot - INTERVAL 1 DAY * d AS cutoff, d = 0 AS is_last FROM snap, (VALUES (180), (90), (0)) v(d)),
+known AS (
+  SELECT c.cutoff, d.customer_id, CAST(date_sub('day', max(d.invoice_ts), c.cutoff) AS BIGINT) AS recency,
+         count(DISTINCT d.invoice_no) AS frequency, sum(d.total_price) AS monetary, count(d.invoice_no) AS total_transactions,
+         sum(d.total_price) / count(*) AS avg_order_value, count(DISTINCT d.stock_code) AS unique_products
+  FROM dated d JOIN cutoffs c ON d.invoice_ts < c.cutoff GROUP BY 1, 2),
+at_edges AS (
+  SELECT cutoff, count(*) AS n, quantile_cont(recency, [0.2, 0.4, 0.6, 0.8]) AS re, quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS me
+  FROM known GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cutoff ORDER BY frequency, customer_id) AS fi FROM known)
+SELECT k.cutoff, k.customer_id, recency, frequency, monetary,
+       CAST(5 - ((recency > re[1])::INT + (recency > re[2])::INT + (recency > re[3])::INT + (recency > re[4])::INT) AS INT) AS r_score,
+       CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * (fi - 1) / (n - 1))) END AS INT) AS f_score,
+       CAST(1 + (monetary > me[1])::INT + (monetary > me[2])::INT + (monetary > me[3])::INT + (monetary > me[4])::INT AS INT) AS m_score,
+       total_transactions, avg_order_value, unique_products,
+       CASE WHEN NOT c.is_last THEN CAST(NOT EXISTS (
+         SELECT 1 FROM dated d WHERE d.customer_id = k.customer_id AND d.invoice_ts >= k.cutoff
+           AND d.invoice_ts < k.cutoff + INTERVAL 90 DAY) AS INT) END AS lapsed
+FROM ranked k JOIN at_edges USING (cutoff) JOIN cutoffs c USING (cutoff)
+"""
+)

@@ -72,7 +72,7 @@ class Refresh:
 
     def segmentation(self) -> None:
         rfm = self.read("rfm")
-        fit = segments.fit_kmeans(materialize(segments.standardize(rfm)))
+        fit = segments.fit_kmeans(segments.standardize(rfm))
         labelled = write_stage_table(segments.customer_segments(rfm, fit), self.path("segments"))
         write_stage_table(segments.segment_profile(labelled), self.path("segment_profile"))
 

@@ -49,6 +49,13 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def content_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the files of the table at ``path`` do: their number, size and last change."""
+    fs, p = _filesystem(spark, path)
+    summary = fs.getContentSummary(p)
+    return f"{path}:{summary.getFileCount()}:{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}"
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when a finished job wrote ``folder``."""
     return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
