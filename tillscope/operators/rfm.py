@@ -56,19 +56,20 @@ def invoice_partials(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals(clean: DataFrame) -> DataFrame:
-    """Per customer: latest time, distinct invoices, spend, lines with an invoice number."""
-    return (
-        invoice_partials(clean)
-        .groupBy("customer_id")
-        .agg(
-            F.max("last_ts").alias("last_ts"),
-            F.count("invoice_no").alias("frequency"),
-            F.sum("spend").cast("double").alias("monetary"),
-        )
+def totals_of_invoices(invoices: DataFrame) -> DataFrame:
+    """Per customer: latest time, distinct invoices and spend, from one row per customer and invoice."""
+    return invoices.groupBy("customer_id").agg(
+        F.max("last_ts").alias("last_ts"),
+        F.count("invoice_no").alias("frequency"),
+        F.sum("spend").cast("double").alias("monetary"),
     )
 
 
+def customer_totals(clean: DataFrame) -> DataFrame:
+    """Per customer: latest time, distinct invoices and spend."""
+    return totals_of_invoices(invoice_partials(clean))
+
+
 def rfm_metrics(clean: DataFrame, snapshot: dt.datetime | None = None) -> DataFrame:
     """Per customer with at least one dated line: recency, frequency, monetary.
 
@@ -79,7 +80,12 @@ def rfm_metrics(clean: DataFrame, snapshot: dt.datetime | None = None) -> DataFr
     the default snapshot is read from it rather than from another pass over
     the lines.
     """
-    totals = materialize(customer_totals(clean))
+    return metrics_of_totals(customer_totals(clean), snapshot)
+
+
+def metrics_of_totals(totals: DataFrame, snapshot: dt.datetime | None = None) -> DataFrame:
+    """The figures of ``rfm_metrics`` from customer totals."""
+    totals = materialize(totals)
     if snapshot is None:
         snapshot = snapshot_value(totals.select(F.col("last_ts").alias("invoice_ts")))
     return totals.filter(F.col("last_ts").isNotNull()).select(
