@@ -189,6 +189,7 @@ def find_secrets(documents: DataFrame, text_col: str = "text", spans_col: str =
     def spans(text: Column) -> Column:
         assign = F.filter(matches_with_start(text, ASSIGN), lambda m: _is_assignment(m["found"]))
         random = F.filter(_unknown_strings(text), lambda m: looks_random(m["found"]))
+        random = F.when(text.rlike(CANDIDATE), random).otherwise(F.array().cast(_PLACED))
         kinds = zip((assign, matches_with_start(text, ACCESS), matches_with_start(text, HEX), random), KINDS)
         return F.array_sort(F.concat(*[_spans(found, kind) for found, kind in kinds]))
 
