@@ -17,6 +17,7 @@ BATCH = [
     "invoice_totals", "monthly_kpis", "reorder_intervals", "standardize_rfm", "score_with_frozen_centroids",
     "segment_transitions", "winback_targets", "churn_rate_by_segment", "segment_model_drift", "rfm_grid",
     "cohort_revenue_retention", "cohort_comparison", "refund_signals", "churn_label_check", "churn_forecast_features",
+    "segment_history", "products_bought_together",
 ]
 FEED = ["ingest_feed_batches", "feed_rejects", "feed_batch_summary"]
 STEPS = [

@@ -183,11 +183,13 @@ def data_quality_report(
     )
 
 
-def duplicate_lines(raw: DataFrame) -> DataFrame:
+def duplicate_lines(raw: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Raw lines that occur more than once, ignoring load time.
 
     Groups on every stored column except ``ingest_ts``; grouping treats nulls
     as equal, and NaN prices are normalized so that they group together too.
+    Lines are first counted by an 8-byte hash of these columns. Only those whose
+    hash repeats are then grouped with their whole text.
     """
     keys = [
         "invoice_no",
@@ -199,8 +201,11 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
         "customer_id",
         "country",
     ]
+    hashed = raw.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("lines")).filter(F.col("lines") > 1).select("_hash")
     return (
-        raw.groupBy(*keys)
+        hashed.join(_checked_small(repeated, broadcast_limit), "_hash", "left_semi")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("ingest_ts").alias("loads"))
         .filter(F.col("copies") > 1)
     )

@@ -606,12 +606,12 @@ def _segment_name(model: FrozenModel, cluster: Column) -> Column:
     return name
 
 
-def score_frozen(states: DataFrame, model: FrozenModel, key: str = "customer_id") -> DataFrame:
-    """Nearest frozen centre in the model's standardized space, with its segment."""
+def score_frozen(states: DataFrame, model: FrozenModel, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Nearest frozen centre in the model's standardized space, with its segment, for each state named by ``keys``."""
     z = [(F.col(c) - F.lit(float(m))) / F.lit(float(s)) for c, m, s in zip(RAW_COLS, model.means, model.stds)]
-    near = states.select(key, _nearest(z, model.centres).alias("_n"))
+    near = states.select(*keys, _nearest(z, model.centres).alias("_n"))
     return near.select(
-        key,
+        *keys,
         F.lit(model.model_id).alias("model_id"),
         F.col("_n.cluster").cast("int").alias("cluster"),
         _segment_name(model, F.col("_n.cluster")).alias("segment"),

@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators import churn, cleaning, cohorts, evaluation, forecast, refunds, reports, rfm, segments
+from tillscope.operators import (
+    baskets, churn, cleaning, cohorts, evaluation, forecast, refunds, reports, rfm, segment_history as history, segments,
+)
 from tillscope.plans import inputs
 from tillscope.session import checkpoint_dir, materialize, scratch_path, table_path
 from tillscope.sources.stage_tables import content_version, is_committed, is_complete, list_dirs, read_stage_table, write_stage_table
@@ -345,6 +347,11 @@ def approx_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.approx_customers_by_country(inputs.clean_lines(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products on the same invoice, and how far above chance."""
+    return baskets.products_bought_together(inputs.clean_lines(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- segments
 
 
@@ -455,6 +462,14 @@ def segment_transitions(
     return segments.segment_transitions(inputs.clean_lines(spark, tables_dir), model, first_cutoff, second_cutoff)
 
 
+def segment_history(
+    spark: SparkSession, tables_dir: str, model_id: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Each customer's spells in the segments of one frozen model, month by month."""
+    model = segments.frozen_model(_frozen_models(spark, tables_dir, models_dir), model_id)
+    return history.segment_history(inputs.clean_lines(spark, tables_dir), model)
+
+
 def winback_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At Risk customers of the latest frozen model."""
     scored = inputs.scored_customers(spark, tables_dir)

@@ -351,6 +351,49 @@ FROM scored a JOIN scored b USING (customer_id) WHERE a.age = 2 AND b.age = 1 GR
 """
 )
 
+# The state of every customer at every month start, scored with the latest model; a new spell starts where the segment changes.
+SEGMENT_HISTORY_SQL = with_base(
+    r"""
+, model AS (
+  SELECT * FROM segment_centroids
+  WHERE model_id = (SELECT arg_max(model_id, (frozen_at, model_id)) FROM segment_centroids)),
+cutoffs AS (
+  SELECT unnest(generate_series(min(month) + INTERVAL 1 MONTH, max(month) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS c FROM dated),
+states AS (
+  SELECT c, customer_id, CAST(date_sub('day', max(invoice_ts), c) AS BIGINT) AS recency,
+         count(DISTINCT invoice_no) AS frequency, sum(total_price) AS monetary
+  FROM dated JOIN cutoffs ON invoice_ts < c GROUP BY c, customer_id),
+scored AS (
+  SELECT c, customer_id, segment FROM (
+    SELECT s.c, s.customer_id, m.segment,
+           row_number() OVER (PARTITION BY s.c, s.customer_id ORDER BY
+              sqrt(power((s.recency - m.recency_mean) / m.recency_std - m.recency_center, 2)
+                 + power((s.frequency - m.frequency_mean) / m.frequency_std - m.frequency_center, 2)
+                 + power((s.monetary - m.monetary_mean) / m.monetary_std - m.monetary_center, 2)), m.cluster) AS rn
+    FROM states s, model m) WHERE rn = 1),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY c)
+            - row_number() OVER (PARTITION BY customer_id, segment ORDER BY c) AS run FROM scored)
+SELECT customer_id, segment, CAST(min(c) AS DATE) AS valid_from,
+       CAST(CASE WHEN max(c) < (SELECT max(c) FROM cutoffs) THEN max(c) + INTERVAL 1 MONTH END AS DATE) AS valid_to
+FROM runs GROUP BY customer_id, segment, run
+"""
+)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_base(
+    """
+, baskets AS (SELECT DISTINCT invoice_no, stock_code FROM clean WHERE invoice_no IS NOT NULL),
+  bought AS (SELECT stock_code, count(*) AS invoices FROM baskets GROUP BY stock_code)
+SELECT a.stock_code AS product_a, b.stock_code AS product_b, any_value(na.invoices) AS invoices_a,
+       any_value(nb.invoices) AS invoices_b, count(*) AS invoices_both,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT invoice_no) FROM baskets)
+         / (any_value(na.invoices) * any_value(nb.invoices)) AS lift
+FROM baskets a JOIN baskets b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code
+JOIN bought na ON na.stock_code = a.stock_code JOIN bought nb ON nb.stock_code = b.stock_code
+GROUP BY 1, 2
+"""
+)
+
 RFM_GRID_SQL = with_base("SELECT r_score, f_score, count(*) AS customers, sum(monetary) AS revenue FROM rfm GROUP BY 1, 2")
 
 COHORT_REVENUE_RETENTION_SQL = with_base(
