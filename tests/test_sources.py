@@ -8,11 +8,12 @@ import pytest
 from compare import data_dir
 from helpers import raw_lines
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tillscope.plans import batch
 from tillscope.plans.refresh import Refresh
 from tillscope.session import scratch_path
-from tillscope.sources.invoice_lines import load_transactions, loaded_lines, read_invoice_lines
+from tillscope.sources.invoice_lines import WORKBOOK_COLUMNS, load_transactions, loaded_lines, read_invoice_lines, rename_columns
 
 
 def test_missing_input_fails(spark):
@@ -65,3 +66,20 @@ def test_other_column_names(spark):
     assert (line["customer_id"], line["country"], line["ingest_ts"]) == (17850, "France", None)
     with pytest.raises(ValueError):
         read_invoice_lines(spark, path, "csv", {"Invoice": "invoice_no"})
+
+
+def test_workbook_columns_in_any_order(spark):
+    """Made-up rows under the workbook's names, beside columns of its own."""
+    raw = raw_lines(spark, [{}, {}, {"invoice_no": None, "customer_id": None, "unit_price": float("nan")}])
+    theirs = {ours: name for name, ours in WORKBOOK_COLUMNS.items()}
+    named = [F.col(c).alias(theirs.get(c, c)) for c in sorted(raw.columns)]
+    extract = raw.select(F.lit(7).alias("Remark"), *named, F.lit(8).alias("remark"))
+    loaded, expected = load_transactions(rename_columns(extract)), load_transactions(raw)
+    assert loaded.schema == expected.schema
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, expected.collect()))
+    with pytest.raises(ValueError, match="CustomerID"):
+        rename_columns(extract.drop("CustomerID"))
+    with pytest.raises(ValueError, match="CustomerID"):
+        rename_columns(extract.withColumnRenamed("CustomerID", "customer_id"))
+    with pytest.raises(ValueError, match="more than one"):
+        rename_columns(extract.withColumn("customer_id", F.lit(1.0)))

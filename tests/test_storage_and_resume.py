@@ -130,6 +130,11 @@ def test_refresh_resumes_at_first_unfinished_stage(spark):
     assert counts["rfm"] == counts["segments"] == counts["predictions"]
     assert job.read("quality").first()["final_rows"] == counts["transactions"]
     assert job.read("churn_report").count() == 1 and job.read("segment_profile").count() > 0
+    assert job.read("churn_test_report").count() == 5
+    summary = job.summary().first()
+    assert (summary["final_rows"], summary["scored_customers"]) == (counts["transactions"], counts["rfm"])
+    assert summary["churn_rate"] == job.read("rfm").agg(F.avg((F.col("recency") > 90).cast("int"))).first()[0]
+    assert -1 <= summary["silhouette"] <= 1 and 0 <= summary["roc_auc"] <= 1 and 0 <= summary["accuracy"] <= 1
     assert job.first_unfinished() == len(STEPS)
     assert job.run(stop_after=1) == ["cleaning"]  # a new run, although older tables exist
     assert job.first_unfinished() == 1

@@ -9,7 +9,9 @@ Stages and the tables they write:
 5. cohort retention -> ``retention`` (reads ``transactions``)
 
 Cleaning, segmentation and churn modelling also write their reports: ``quality``,
-``segment_profile`` and ``churn_report``.
+``segment_profile``, ``churn_report`` (one row of test figures) and
+``churn_test_report`` (per class). ``refresh_summary`` puts the headline figures
+of a run in one row.
 
 Each table is replaced whole or not at all. A run marks the steps it has finished
 under ``_runs``. After a stop, the next run goes on with the first step that is
@@ -22,6 +24,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.operators import churn, cohorts, segments
 from tillscope.operators.cleaning import data_quality_report
@@ -35,9 +38,17 @@ STEPS = [
     ("cleaning", ["transactions", "quality"]),
     ("scoring", ["rfm"]),
     ("segmentation", ["segments", "segment_profile"]),
-    ("churn", ["predictions", "importance", "churn_report"]),
+    ("churn", ["predictions", "importance", "churn_report", "churn_test_report"]),
     ("retention", ["retention"]),
 ]
+# Figures that a summary adds to the data quality report.
+SUMMARY_FIGURES = [
+    ("scored_customers", "bigint"),
+    ("churn_rate", "double"),
+    ("silhouette", "double"),
+    ("roc_auc", "double"),
+    ("accuracy", "double"),
+]
 
 
 class Refresh:
@@ -82,6 +93,7 @@ class Refresh:
         write_stage_table(churn.churn_predictions(fitted, features), self.path("predictions"))
         write_stage_table(churn.feature_importance(fitted), self.path("importance"))
         write_stage_table(churn.training_metrics(fitted), self.path("churn_report"))
+        write_stage_table(churn.churn_test_report(fitted), self.path("churn_test_report"))
 
     def retention(self) -> None:
         counts = materialize(cohorts.cohort_retention(cohorts.cohort_counts(self.read("transactions"))))
@@ -107,9 +119,31 @@ class Refresh:
         rows = [(t, self.read(t).count()) for t in STAGE_TABLES]
         return self.spark.createDataFrame(rows, "stage string, rows bigint")
 
+    def summary(self) -> DataFrame:
+        """One row with the run's figures: cleaning, customers, churn rate, silhouette and churn test quality.
+
+        Everything comes from the tables that the run wrote. The silhouette is
+        estimated for its clusters, against a bounded sample of each.
+        """
+        labelled = self.read("segments")
+        points = segments.standardize(labelled).join(labelled.select("customer_id", "cluster"), "customer_id")
+        silhouette = segments.silhouette_estimate(points).select(F.col("silhouette_est").alias("silhouette"))
+        churned = churn.churn_rate(self.read("predictions")).select(F.col("customers").alias("scored_customers"), "churn_rate")
+        tested = self.read("churn_report").select("roc_auc", "accuracy")
+        figures = [df.first().asDict() for df in (churned, silhouette, tested)]
+        known = {name: F.lit(value) for part in figures for name, value in part.items()}
+        return self.read("quality").select("*", *[known[name].cast(t).alias(name) for name, t in SUMMARY_FIGURES])
+
 
 def refresh_all_stages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run (or resume) every stage into ``out_dir`` and return the tables' row counts."""
     job = Refresh(spark, tables_dir, out_dir or scratch_path(spark, "refresh"))
     job.run()
     return job.row_counts()
+
+
+def refresh_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run (or resume) every stage into ``out_dir``; write and return the figures of that run in one row."""
+    job = Refresh(spark, tables_dir, out_dir or scratch_path(spark, "refresh"))
+    job.run()
+    return write_stage_table(job.summary(), job.path("summary"))

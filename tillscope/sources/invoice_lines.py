@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 from tillscope.functions.timestamps import parse_invoice_time
 from tillscope.schema import RAW_INVOICE_LINES
 
+# Column names of the original retail workbook, with ours.
+WORKBOOK_COLUMNS = {
+    "InvoiceNo": "invoice_no",
+    "StockCode": "stock_code",
+    "Description": "description",
+    "Quantity": "quantity",
+    "InvoiceDate": "invoice_date",
+    "UnitPrice": "unit_price",
+    "CustomerID": "customer_id",
+    "Country": "country",
+}
+
 
 def read_invoice_lines(
     spark: SparkSession, path: str, fmt: str = "parquet", columns: Mapping[str, str] | None = None
@@ -29,7 +41,7 @@ def read_invoice_lines(
     by name, in any order; only the load time may be missing, and is null.
     """
     if columns is not None:
-        return _renamed(spark.read.option("header", True).option("escape", '"').format(fmt).load(path), columns)
+        return rename_columns(spark.read.option("header", True).option("escape", '"').format(fmt).load(path), columns)
     reader = spark.read.schema(RAW_INVOICE_LINES)
     if fmt == "parquet":
         return reader.parquet(path)
@@ -38,12 +50,25 @@ def read_invoice_lines(
     raise ValueError(f"unsupported format: {fmt}")
 
 
-def _renamed(found: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The columns of raw invoice lines, taken from ``found`` by their names there."""
-    found = found.withColumnsRenamed(dict(columns))
-    missing = [f.name for f in RAW_INVOICE_LINES if f.name not in found.columns]
+def rename_columns(extract: DataFrame, columns: Mapping[str, str] = WORKBOOK_COLUMNS) -> DataFrame:
+    """The columns of raw invoice lines, taken from an extract by their names there, in any order.
+
+    Columns outside the mapping keep their names; those that raw lines don't have
+    are left out. Fails if the extract lacks a mapped column, if two columns would
+    get the same name, or if a column other than the load time has no source.
+    """
+    absent = [name for name in columns if name not in extract.columns]
+    if absent:
+        raise ValueError(f"the extract has no column {', '.join(absent)}")
+    names = [columns.get(name, name) for name in extract.columns]
+    wanted = [f.name for f in RAW_INVOICE_LINES]
+    twice = [name for name in wanted if names.count(name) > 1]
+    if twice:
+        raise ValueError(f"more than one column for {', '.join(twice)}")
+    missing = [name for name in wanted if name not in names]
     if set(missing) - {"ingest_ts"}:
         raise ValueError(f"no columns for {', '.join(missing)}")
+    found = extract.toDF(*[name if name in wanted else f"other_{i}" for i, name in enumerate(names)])
     value = lambda name: F.lit(None) if name in missing else F.col(name)
     return found.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in RAW_INVOICE_LINES])
 
