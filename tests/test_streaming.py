@@ -56,6 +56,10 @@ def test_streams_restart_and_match_batch(spark):
         job.run(jobs.line_stream(spark, landing), f"{run}/{name}")
     cleaner.run(jobs.line_stream(spark, landing))
 
+    settings = spark.read.text(f"{run}/rfm/checkpoint/offsets")
+    assert settings.filter(settings.value.contains(jobs.DISK_STATE_STORE)).count() > 0
+    assert spark.conf.get(jobs.STATE_STORE_SETTING, None) is None
+
     everything = files[0] + files[1] + files[2]
     batch_clean = cleaning.clean_transactions(load_transactions(raw_lines(spark, everything)))
     assert rows_of(cleaner.transactions(spark)) == rows_of(batch_clean)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -381,6 +382,10 @@ def _silhouette_from_sums(sums: DataFrame, self_counted: bool) -> DataFrame:
     return per_point.select("customer_id", "own", F.coalesce(s, F.lit(0.0)).alias("s"))
 
 
+#: Up to this many customers, the exact silhouette takes minutes (10^11 distances), not hours.
+MOST_EXACT_CUSTOMERS = 300_000
+
+
 def silhouette(points: DataFrame, cluster_col: str = "cluster", cols: Sequence[str] = Z_COLS, block_rows: int = 2048) -> DataFrame:
     """Exact mean Euclidean silhouette over all points.
 
@@ -389,11 +394,13 @@ def silhouette(points: DataFrame, cluster_col: str = "cluster", cols: Sequence[s
     block is paired with every block by an equi-join on the block number, and
     a vectorized task computes the distances of one block pair, emitting only
     per-(point, cluster) sums. Shuffled data is O(n * blocks), never O(n^2)
-    rows. Use ``silhouette_estimate`` when the customer count is large.
+    rows. Warns above ``MOST_EXACT_CUSTOMERS``; use ``silhouette_estimate`` there.
     """
     cols = list(cols)
     pts = materialize(points.select("customer_id", F.col(cluster_col).cast("int").alias("cluster"), *cols))
     n = pts.count()
+    if n > MOST_EXACT_CUSTOMERS:
+        warnings.warn(f"the exact silhouette compares all pairs of {n} customers; silhouette_estimate takes one pass", stacklevel=2)
     blocks_n = max(1, math.ceil(n / block_rows))
     blocks = pts.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(blocks_n)).cast("bigint").alias("block")).agg(
         F.collect_list(F.struct("customer_id", "cluster", *[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)])).alias("p")

@@ -3,7 +3,8 @@
 Lines arrive as Parquet files in a landing folder, in arrival order. Every
 job reads them with ``readStream`` (explicit schema), types and filters them
 with the same expressions as the batch jobs, and keeps a keyed partial
-aggregate in Spark's checkpointed state store (``outputMode("update")``).
+aggregate in Spark's checkpointed state store (``outputMode("update")``), on
+disk unless the session names another store.
 Each micro-batch's changed keys are appended to a state log under
 ``state_dir``, one partition per micro-batch id, written with dynamic
 partition overwrite: a micro-batch replayed after a restart rewrites its own
@@ -32,7 +33,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import exact
@@ -45,6 +46,8 @@ from tillscope.sources.invoice_lines import load_transactions
 from tillscope.sources.stage_tables import is_committed, list_dirs, path_exists, write_stage_table
 
 BATCH_COL = "_batch"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -82,6 +85,22 @@ def _append_batch(path: str):
     return write
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query that keeps its state on disk, where it may outgrow the executors' memory.
+
+    A query takes its settings over when it starts, so the session's own stay as they
+    are. A session that names a state store keeps it, and so does a restarted query.
+    """
+    conf = spark.conf
+    if conf.get(STATE_STORE_SETTING, None) is not None:
+        return writer.start()
+    conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        conf.unset(STATE_STORE_SETTING)
+
+
 def _run(
     stream_df: DataFrame, sink, checkpoint: str, output_mode: str, name: str, every: str | None = None
 ) -> StreamingQuery | None:
@@ -94,8 +113,8 @@ def _run(
         .foreachBatch(sink)
     )
     if every is not None:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
+        return _start(stream_df.sparkSession, writer.trigger(processingTime=every))
+    query = _start(stream_df.sparkSession, writer.trigger(availableNow=True))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -357,8 +376,8 @@ def hourly_revenue_watermarked(
         .option("checkpointLocation", f"{base}/checkpoint")
     )
     if every is not None:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
+        return _start(windows.sparkSession, writer.trigger(processingTime=every))
+    query = _start(windows.sparkSession, writer.trigger(availableNow=True))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
