@@ -11,7 +11,7 @@ import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
-from tillscope.llm import mixture, nearest, token_counts, url_filter, warc
+from tillscope.llm import mixture, nearest, repeats, token_counts, url_filter, warc
 from tillscope.session import scratch_path
 
 VOCABULARIES = os.environ.get("TOKENIZER_DIR", "")
@@ -121,3 +121,24 @@ def test_recall_on_the_given_embeddings(spark):
     wanted = {(r["q"], -v[1]) for r in best.collect() for v in r["best"]}
     found = {(r["query_id"], r["vec_id"]) for r in nearest.nearest_neighbours(table, queries, 20).collect()}
     assert len(found & wanted) >= 0.9 * len(wanted)
+
+
+def test_repeats_equal_a_search_of_every_window(spark):
+    pick = random.Random(3)
+    words = lambda n: " ".join(pick.choice(["tea", "cup", "naïve", "jar", "of", "the", "blue"]) for _ in range(n))
+    common, other = words(20), words(12)
+    texts = [f"{words(pick.randint(0, 9))} {common} {words(pick.randint(0, 9))}" for _ in range(60)]  # one passage in many surroundings
+    texts += [common] * 40 + [other + other, "a" * 300, "a" * 49, "", None, words(400)]
+    length, places = 50, defaultdict(int)
+    bodies = [(t or "").encode() for t in texts]
+    for body in bodies:
+        for i in range(len(body) - length + 1):
+            places[body[i : i + length]] += 1
+
+    def kept(body):
+        gone = {j for i in range(len(body) - length + 1) if places[body[i : i + length]] > 1 for j in range(i, i + length)}
+        return bytes(c for i, c in enumerate(body) if i not in gone)
+
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(documents, length).collect()}
+    assert found == dict(enumerate(map(kept, bodies)))
