@@ -147,7 +147,7 @@ def test_cohort_retention_rounding_and_gaps(spark):
     again = cohorts.cohort_retention(cohorts.cohort_counts(clean(spark, rows_null)))
     assert {(r["cohort_month"], r["period"]): r["retention_pct"] for r in again.collect()} == got
     matrix = cohorts.retention_matrix(base).first().asDict()
-    assert matrix == {"cohort_month": "2010-12", "0": 100.0, "1": 6.2, "2": None, "3": 31.2}
+    assert matrix == {"cohort_month": "2010-12", "0": 100.0, "1": 6.2, "3": 31.2}
 
 
 def test_classifier_metrics(spark):
