@@ -23,3 +23,19 @@ def test_a_pair_of_blocks_gives_the_sums_of_both(spark):
         assert row.own == cluster[row.customer_id]
         assert row.members == (cluster == row.other).sum()
         assert np.isclose(row.dist_sum, distances[row.customer_id, cluster == row.other].sum(), rtol=1e-12)
+
+
+def test_a_sweep_scans_the_points_as_often_as_its_slowest_fit(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    rows = [(i, *map(float, random.normal(size=3))) for i in range(200)]
+    points = spark.createDataFrame(rows, "customer_id long, recency_z double, frequency_z double, monetary_z double")
+    scans, scan = [], segments._lloyd_pass
+    monkeypatch.setattr(segments, "_lloyd_pass", lambda *args: scans.append(1) or scan(*args))
+    alone, costs = [], []
+    for k in (2, 3):
+        costs.append(segments.fit_kmeans(points, k=k, starts=2).cost)
+        alone.append(len(scans))
+        scans.clear()
+    swept = segments.silhouette_sweep(points, ks=(2, 3), starts=2).collect()
+    assert len(scans) == max(alone)
+    assert [row["within_cluster_cost"] for row in swept] == costs
