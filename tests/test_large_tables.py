@@ -7,6 +7,7 @@ import datetime as dt
 import io
 
 from tillscope.operators.cleaning import duplicate_lines
+from tillscope.plans import steps
 from tillscope.schema import RAW_INVOICE_LINES
 
 
@@ -28,3 +29,15 @@ def test_many_repeated_lines_are_found_without_sorting(spark):
     found = duplicate_lines(_lines(spark), broadcast_limit=0)
     assert "SortMergeJoin" not in _plan(found)
     assert {(r["invoice_no"], r["copies"], r["loads"]) for r in found.collect()} == {(f"{i}", 2, 2) for i in range(20)}
+
+
+def test_cohorts_of_many_customers_are_assigned_without_sorting(spark, tmp_path):
+    _lines(spark).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = steps.cohort_assignment(spark, str(tmp_path))
+        assert found.count() == 40
+        assert "ShuffledHashJoin" in _plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -82,10 +82,13 @@ def churn_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each dated clean line's customer, time, invoice month and the customer's cohort month."""
+    """Each dated clean line's customer, time, invoice month and the customer's cohort month.
+
+    The first purchases, one row per customer, are what a task holds; lines pass by them unsorted.
+    """
     clean = inputs.clean_lines(spark, tables_dir).filter(F.col("invoice_ts").isNotNull())
     firsts = cohorts.customer_cohorts(clean).select("customer_id", "first_ts")
-    return clean.select("customer_id", "invoice_no", "invoice_ts").join(firsts, "customer_id").select(
+    return clean.select("customer_id", "invoice_no", "invoice_ts").join(firsts.hint("shuffle_hash"), "customer_id").select(
         "customer_id",
         "invoice_no",
         "invoice_ts",
