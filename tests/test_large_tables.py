@@ -9,6 +9,7 @@ import io
 from tillscope.operators.cleaning import duplicate_lines
 from tillscope.plans import steps
 from tillscope.schema import RAW_INVOICE_LINES
+from tillscope.sources import stage_tables
 
 
 def _lines(spark, n: int = 40):
@@ -41,3 +42,10 @@ def test_cohorts_of_many_customers_are_assigned_without_sorting(spark, tmp_path)
         assert "ShuffledHashJoin" in _plan(found)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_csv_tables_are_cut_into_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stage_tables, "CSV_FILE_ROWS", 10)
+    written = stage_tables.write_stage_table(spark.range(0, 95, 1, 1), str(tmp_path / "numbers"), "csv")
+    assert len(written.inputFiles()) == 10
+    assert sorted(r["id"] for r in written.collect()) == list(range(95))
