@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 from compare import data_dir
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tillscope.operators import churn, segments
@@ -115,6 +116,20 @@ def test_forest_does_not_depend_on_the_number_of_shuffle_partitions(spark):
     assert found[0] == found[1]
 
 
+def test_scores_are_those_of_the_fitted_forest(spark):
+    columns = [(F.pmod(F.xxhash64("customer_id", F.lit(c)), F.lit(50)) / 7).alias(c) for c in churn.CHURN_FEATURES]
+    features = spark.range(600).withColumnRenamed("id", "customer_id").select("customer_id", *columns, (F.col("customer_id") % 3 == 0).cast("int").alias("churn"))
+    fitted = churn.train_churn_model(features, trees=9)
+    assembled = VectorAssembler(inputCols=fitted.feature_cols, outputCol="features").transform(features)
+    expected = {r["customer_id"]: r["probability"][1] for r in fitted.model.transform(assembled).collect()}
+    scored = churn.score(fitted.trees, features, fitted.feature_cols)
+    found = {r["customer_id"]: r["churn_probability"] for r in scored.collect()}
+    assert found.keys() == expected.keys() and len(set(found.values())) > 5
+    assert all(math.isclose(found[c], expected[c], abs_tol=1e-12) for c in found)
+    # The trees must not be sent to each task as part of the plan.
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().toString()
+
+
 def test_churn_model_without_customers(spark):
     columns = ", ".join(f"{c} double" for c in [*churn.CHURN_FEATURES, "recency", "frequency", "monetary"])
     features = spark.createDataFrame([], f"customer_id bigint, {columns}, churn int")
