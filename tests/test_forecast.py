@@ -66,3 +66,21 @@ def test_reports_of_one_forest_agree(spark):
     assert [r["mean_probability"] for r in deciles] == sorted(r["mean_probability"] for r in deciles)
     metrics = batch.churn_model_training(spark, tables).first()
     assert math.isclose(metrics["accuracy"], report["accuracy"]["f1"]) and math.isclose(metrics["recall_1"], report["1"]["recall"])
+
+
+def test_products_are_counted_without_sums_per_product(spark):
+    cutoffs = [dt.datetime(2024, month, 1) for month in (1, 2, 3)]
+    line = "invoice_no string, stock_code string, customer_id bigint, invoice_ts timestamp_ntz, total_price double"
+    at = lambda month, day: dt.datetime(2024, month, day)
+    lines = spark.createDataFrame(
+        [("1", "a", 7, dt.datetime(2023, 12, 20), 2.0), ("1", "a", 7, at(1, 1), 3.0), ("1", None, 7, at(1, 1), 3.0), (None, "b", 7, at(2, 9), 5.0)], line
+    )
+    states = forecast._states_at_cutoffs(lines, cutoffs, dt.timedelta(days=31))
+    names = ["frequency", "total_transactions", "monetary", "unique_products", "previous_spend", "actual_spend", "lapsed"]
+    found = states.first()
+    assert [[found[f"{n}_{i}"] for n in names] for i in range(3)] == [
+        [1, 1, 2.0, 1, 2.0, 6.0, 0], [1, 3, 8.0, 1, 6.0, 5.0, 0], [1, 3, 13.0, 2, 5.0, 0.0, 1]
+    ]
+    # A customer's products are about as many as the lines, so their groups must stay small.
+    per_product = [l for l in states._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [customer_id" in l and "stock_code" in l.split("]")[0]]
+    assert per_product and not any("sum(" in l for l in per_product)
