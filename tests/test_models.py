@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tillscope.operators import churn, segments
-from tillscope.plans import batch, inputs
+from tillscope.plans import batch, inputs, refresh
 from tillscope.session import scratch_path
 from tillscope.sources.stage_tables import read_stage_table
 
@@ -164,3 +164,17 @@ def test_no_customers_no_clusters(spark):
     none = inputs.scored_customers(spark, data_dir("sf0.001")).limit(0)
     fit = segments.fit_kmeans(segments.standardize(none))
     assert fit.centres == [] and segments.customer_segments(none, fit).count() == 0
+
+
+def test_refresh_scores_the_test_customers_once(spark, monkeypatch):
+    job = refresh.Refresh(spark, data_dir("sf0.001"), scratch_path(spark, "refresh"))
+    job.cleaning()
+    job.scoring()
+    plans, report, train = [], churn.churn_test_report, churn.train_churn_model
+    monkeypatch.setattr(churn, "train_churn_model", lambda features: train(features, trees=3, max_depth=4))
+    monkeypatch.setattr(
+        churn, "churn_test_report", lambda fitted: plans.append(fitted.test_scored._jdf.queryExecution().toString()) or report(fitted)
+    )
+    job.churn()
+    assert len(plans) == 1 and "mean_share" not in plans[0]
+    assert job.read("churn_test_report").count() == 5
