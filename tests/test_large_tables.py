@@ -5,7 +5,11 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+from collections import Counter
 
+import pyarrow as pa
+
+from tillscope.operators import baskets
 from tillscope.operators.cleaning import duplicate_lines
 from tillscope.plans import steps
 from tillscope.schema import RAW_INVOICE_LINES
@@ -49,3 +53,23 @@ def test_csv_tables_are_cut_into_files_of_bounded_length(spark, tmp_path, monkey
     written = stage_tables.write_stage_table(spark.range(0, 95, 1, 1), str(tmp_path / "numbers"), "csv")
     assert len(written.inputFiles()) == 10
     assert sorted(r["id"] for r in written.collect()) == list(range(95))
+
+
+def test_pairs_of_products_are_counted_before_they_are_passed_on(monkeypatch):
+    # Made-up invoices, sorted as a task gets them: they go on over batches and repeat products.
+    invoices = {f"i{n:02d}": sorted({(n * k) % 7 for k in range(1, 5)}) for n in range(40)}
+    lines = [(name, product) for name, products in invoices.items() for product in products for _ in range(1 + product % 2)]
+    batches = lambda: (
+        pa.record_batch({"invoice_no": [name for name, _ in part], "product": pa.array([p for _, p in part], pa.int32())})
+        for part in (lines[i:i + 3] for i in range(0, len(lines), 3))
+    )
+    expected = Counter((a << 32) + b for products in invoices.values() for a in products for b in products if a <= b)
+    expected[baskets.ANY_PAIR] = len(invoices)
+    rows = [(r["pair"], r["invoices"]) for b in baskets._counted_pairs(batches()) for r in b.to_pylist()]
+    assert len(rows) == len(expected) and dict(rows) == expected
+    monkeypatch.setattr(baskets, "PAIRS_AT_ONCE", 4)
+    monkeypatch.setattr(baskets, "PAIRS_HELD", 5)
+    summed = Counter()
+    for batch in baskets._counted_pairs(batches()):
+        summed.update({r["pair"]: r["invoices"] for r in batch.to_pylist()})
+    assert summed == expected
