@@ -96,6 +96,8 @@ def test_watermark_drops_lines_for_closed_hours(spark):
     got = {r["window_start"]: r["lines"] for r in rows}
     assert got[dt.datetime(2011, 1, 1, 10)] == 1
     assert got[dt.datetime(2011, 1, 6, 10)] == 1
+    states = spark.read.format("state-metadata").load(f"{run}/out/checkpoint").first()
+    assert states["numPartitions"] == jobs.HOURLY_STATE_PARTITIONS < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_continuous_run_picks_up_new_files(spark):
