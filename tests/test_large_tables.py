@@ -9,7 +9,7 @@ from collections import Counter
 
 import pyarrow as pa
 
-from tillscope.operators import baskets
+from tillscope.operators import baskets, churn, rfm
 from tillscope.operators.cleaning import duplicate_lines
 from tillscope.plans import steps
 from tillscope.schema import RAW_INVOICE_LINES
@@ -73,3 +73,14 @@ def test_pairs_of_products_are_counted_before_they_are_passed_on(monkeypatch):
     for batch in baskets._counted_pairs(batches()):
         summed.update({r["pair"]: r["invoices"] for r in batch.to_pylist()})
     assert summed == expected
+
+
+def test_purchase_stats_need_no_money_per_product(spark):
+    at = dt.datetime(2024, 1, 1)
+    # Made-up lines: a missing invoice number, a missing product and repeated products.
+    rows = [(1, "a", "X", 0.1), (1, "a", "Y", 0.2), (1, None, "X", 0.7), (2, None, None, 3.0), (2, "b", "Z", 4.5), (2, "b", "Z", 4.5)]
+    clean = spark.createDataFrame(
+        [(*row, at) for row in rows], "customer_id bigint, invoice_no string, stock_code string, total_price double, invoice_ts timestamp_ntz"
+    )
+    found = churn.purchase_stats_of_totals(rfm.customer_totals_with_lines(clean), clean)
+    assert sorted(found.collect()) == sorted(churn.purchase_stats(clean).collect()) and found.count() == 2
